@@ -48,7 +48,8 @@ DEFAULT_SPEC = ScoreSpec()
 
 
 def _group_divisor(group) -> float:
-    return sum(w for _, w in group)
+    # Rounded so that e.g. 0.1 + 0.2 + 0.3 + 0.1 divides by exactly 0.7.
+    return round(sum(w for _, w in group), 12)
 
 
 def count_ranges(profile: DataFrame, cols=SCALED_COUNTS) -> dict[str, tuple]:
