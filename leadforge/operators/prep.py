@@ -132,7 +132,7 @@ def rebalance_classes(df: DataFrame, label: str = "label") -> DataFrame:
     pos, neg = class_counts(df, label)
     k = oversample_factor(pos, neg)
     copies = F.when(F.col(label) == 1, F.sequence(F.lit(1), F.lit(k))).otherwise(F.array(F.lit(1)))
-    return df.withColumn("copy", F.explode(copies).cast("int"))
+    return df.withColumn("copy", F.explode(copies)).withColumn("copy", F.col("copy").cast("int"))
 
 
 def uniform_hash(key: Column, seed: int) -> Column:
