@@ -2,14 +2,15 @@
 
 Population statistics (means, deviations, percentiles, class counts) are
 one-row aggregates whose values are folded into the plan as literals; the
-per-row work is then a narrow map.  AUC is computed from exact mid-ranks over
-a distributed sort, not from a single-partition window.
+per-row work is then a narrow map.  AUC comes from an exact ROC curve over a
+distributed sort, not from a single-partition window.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,19 +178,18 @@ def standardize(df: DataFrame, fit_on: DataFrame, cols, prefix: str = "z_") -> D
 def auc_rank_sum(df: DataFrame, score: str, label: str = "label") -> float | None:
     """ROC AUC as the Mann-Whitney statistic; ties count one half.
 
-    Mid-ranks come from exact distributed positions grouped by score.
+    MLlib's evaluator without down-sampling (``numBins=0``) sorts the scores
+    with a distributed range sort and integrates the exact ROC curve, whose
+    tied scores form one segment; that area equals the rank-sum statistic.
+    NULL when a class is absent.
     """
     pos, neg = class_counts(df, label)
     if pos == 0 or neg == 0:
         return None
-    ranked = with_position(df.select(F.col(score).alias("_s"), F.col(label).alias("_y"),
-                                     F.monotonically_increasing_id().alias("_k")),
-                           [F.col("_s"), F.col("_k")], "_r")
-    mid = (ranked.groupBy("_s")
-           .agg(((F.min("_r") + F.max("_r")) / 2.0).alias("_mid"),
-                F.count_if(F.col("_y") == 1).alias("_p")))
-    r_pos = mid.agg(F.sum(F.col("_mid") * F.col("_p"))).first()[0]
-    return (r_pos - pos * (pos + 1) / 2.0) / (pos * neg)
+    ev = BinaryClassificationEvaluator(rawPredictionCol="_s", labelCol="_y",
+                                       metricName="areaUnderROC", numBins=0)
+    return float(ev.evaluate(df.select(F.col(score).cast("double").alias("_s"),
+                                       F.col(label).cast("double").alias("_y"))))
 
 
 def binary_metrics(spark: SparkSession, df: DataFrame, prob: str = "probability",
