@@ -12,16 +12,21 @@ from ..operators import profile as pr
 from ..operators.dispatch import touchpoint_filter
 from ..operators.lists import candidate_accounts
 from ..operators.prep import fill_missing
+from ..sources.io import run_folder
 from ..sources.tables import SCHEMAS, TABLE_NAMES, read_table
+from ..streaming.jobs import upsert_current_metrics
 from .common import (
     APPROVAL_START_SQL, BASE_FEATURES, CURRENT_SQL, LABELLED_SQL, PROFILE_SQL, TENURED_SQL,
     TOUCHPOINT_SQL, YANGTZE_SQL, Inputs, days_sql, time_sql, with_sql, EPOCH_SQL,
 )
 
 
-def current_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Latest metric snapshot per supplier (NaN as NULL)."""
-    return pr.current_metrics(Inputs(spark, root).t.account_metrics)
+def current_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Latest metric snapshot per supplier (NaN as NULL), upserted into a table
+    keyed by supplier_id under ``out``; a rerun leaves no duplicates."""
+    snapshots = Inputs(spark, root).t.account_metrics
+    folder = run_folder(spark, "current_metrics", out)
+    return upsert_current_metrics(spark, snapshots, f"{folder}/current")
 
 
 CURRENT_METRICS_SQL = with_sql(CURRENT_SQL) + "SELECT * FROM cur"
