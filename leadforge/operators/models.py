@@ -98,7 +98,7 @@ def leaf_encoder(model: PipelineModel, features, out: str = "stacked_features"):
         for i, c in enumerate(leaf_cols):
             leaves = leaves.withColumn(c, vector_to_array(F.col("leaves"))[i])
         ohe = OneHotEncoder(inputCols=leaf_cols, outputCols=hot_cols, dropLast=False,
-                            handleInvalid="keep")
+                            handleInvalid="error")
         fitted = ohe.fit(leaves.sparkSession.createDataFrame(
             [tuple(float(w - 1) for w in widths)], ", ".join(f"{c} DOUBLE" for c in leaf_cols)))
         hot = fitted.transform(leaves)
