@@ -159,3 +159,13 @@ def ordered_head_fraction(spark: SparkSession, root: str) -> DataFrame:
 ORDERED_HEAD_FRACTION_SQL = with_sql(LABELLED_SQL) + (
     "SELECT id, name, CAST(label AS INTEGER) AS label, cohort, years FROM labelled ORDER BY id "
     "LIMIT (SELECT CAST(floor(count(*) * 0.1) AS BIGINT) FROM labelled)")
+
+
+def regional_team_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of leads each team receives from the regional top-lead list."""
+    return dp.team_counts(spark, regional_top_leads(spark, root))
+
+
+REGIONAL_TEAM_COUNTS_SQL = "WITH r AS (" + REGIONAL_TOP_LEADS_SQL + ")\n" + (
+    "SELECT k.team, (SELECT count(*) FROM r WHERE r.team = k.team) AS leads "
+    "FROM (VALUES ('top'), ('yangtze_delta'), ('other')) k(team)")

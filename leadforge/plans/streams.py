@@ -53,3 +53,18 @@ MEMBER_TABLE_UPSERT_SQL = (
     "SELECT name, min(paid_at) AS first_paid_at, max(paid_at) AS last_paid_at, min(period) AS first_period, "
     "max(period) AS last_period, count(DISTINCT (period, paid_at)) AS purchases FROM member_signups "
     "WHERE name IS NOT NULL GROUP BY name")
+
+
+def late_click_records(spark: SparkSession, root: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Click-log records (one per log_id) that arrived more than an hour after
+    they happened, with the delay in seconds."""
+    log = Inputs(spark, root).t.operator_log.dropDuplicates(["log_id"])
+    delay = F.timestamp_diff("SECOND", F.col("created_at"), F.col("received_at"))
+    return log.filter(delay > late_after_seconds).select(
+        "log_id", "user_id", "operator_type", "created_at", "received_at", delay.alias("delay_seconds"))
+
+
+LATE_CLICK_RECORDS_SQL = (
+    "SELECT DISTINCT log_id, user_id, operator_type, created_at, received_at, "
+    "date_diff('second', created_at, received_at) AS delay_seconds FROM operator_log "
+    "WHERE date_diff('second', created_at, received_at) > 3600")
