@@ -110,9 +110,14 @@ def leaf_encoder(model: PipelineModel, features, out: str = "stacked_features"):
 def fit_stacked_encoded(encoded: DataFrame, label: str = "label",
                         weight: str | None = "balanced_weight", reg_param: float = 0.0,
                         elastic_net: float = 0.0, max_iter: int = 100):
-    """Logistic model on rows that already carry ``stacked_features``."""
+    """Logistic model on rows that already carry ``stacked_features``.
+
+    Inputs are standardised inside the fit (raw features sit next to 0/1 leaf
+    indicators on very different scales); coefficients are returned on the
+    original scale.
+    """
     lr = LogisticRegression(featuresCol="stacked_features", labelCol="_label", regParam=reg_param,
-                            elasticNetParam=elastic_net, maxIter=max_iter, standardization=False)
+                            elasticNetParam=elastic_net, maxIter=max_iter, standardization=True)
     if weight:
         lr.setWeightCol(weight)
     return lr.fit(encoded.withColumn("_label", F.col(label).cast("double")))

@@ -157,3 +157,29 @@ CAMPAIGN_BACKTEST_SQL = with_sql(
     "(SELECT count(*) FROM fc WHERE fc.cohort = k.cohort AND fc.on_list) AS on_list, "
     "(SELECT count(*) FROM nx WHERE nx.cohort = k.cohort) AS next_hits FROM (VALUES ('old'), ('new')) k(cohort) "
     "UNION ALL SELECT 'unknown', (SELECT count(*) FROM fc WHERE fc.cohort IS NULL), NULL, NULL")
+
+
+def sent_list_conversion_rates(spark: SparkSession, root: str, window: int = 1) -> DataFrame:
+    """Per sent period: distinct leads, how many bought a membership in that
+    period or the next ``window`` periods, and the conversion rate."""
+    t = Inputs(spark, root).t
+    sent = t.sent_lists.filter(F.col("name").isNotNull()).select("period", "name").distinct()
+    bought = (t.member_signups.filter(F.col("name").isNotNull()).select(F.col("period").alias("_p"), "name")
+              .distinct())
+    hit = (sent.join(bought, (sent["name"] == bought["name"]) & bought["_p"].between(
+        sent["period"], sent["period"] + window), "left_semi").groupBy("period")
+           .agg(F.count(F.lit(1)).alias("converted")))
+    leads = sent.groupBy("period").agg(F.count(F.lit(1)).alias("leads"))
+    return (leads.join(hit, "period", "left")
+            .select("period", F.col("leads").cast("bigint"),
+                    F.coalesce("converted", F.lit(0)).cast("bigint").alias("converted"))
+            .withColumn("rate", F.col("converted") / F.col("leads")))
+
+
+SENT_LIST_CONVERSION_RATES_SQL = (
+    "WITH s AS (SELECT DISTINCT period, name FROM sent_lists WHERE name IS NOT NULL),\n"
+    "b AS (SELECT DISTINCT period, name FROM member_signups WHERE name IS NOT NULL)\n"
+    "SELECT s.period, count(*) AS leads, count_if(EXISTS (SELECT 1 FROM b WHERE b.name = s.name "
+    "AND b.period BETWEEN s.period AND s.period + 1)) AS converted, "
+    "count_if(EXISTS (SELECT 1 FROM b WHERE b.name = s.name AND b.period BETWEEN s.period AND s.period + 1)) "
+    "/ count(*) AS rate FROM s GROUP BY s.period")

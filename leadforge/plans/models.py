@@ -78,14 +78,17 @@ def _old_training(inp: Inputs) -> DataFrame:
 def gbt_propensity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Boosted-tree P(pay) of every candidate, trained on old labelled accounts."""
     inp = Inputs(spark, root)
-    tables = training_tables(inp)
-    model = md.fit_gbt(_old_training(inp), MODEL_FEATURES, **GBT_SETTINGS)
-    return md.score(model, tables.filter(F.col("dataset") == "candidates"))
+    train = _old_training(inp)
+    model = md.fit_gbt(train, MODEL_FEATURES, **GBT_SETTINGS)
+    train.unpersist()
+    return md.score(model, training_tables(inp).filter(F.col("dataset") == "candidates"))
 
 
 def feature_importances(spark: SparkSession, root: str) -> DataFrame:
     """Importance of each feature in the propensity trees."""
-    model = md.fit_gbt(_old_training(Inputs(spark, root)), MODEL_FEATURES, **GBT_SETTINGS)
+    train = _old_training(Inputs(spark, root))
+    model = md.fit_gbt(train, MODEL_FEATURES, **GBT_SETTINGS)
+    train.unpersist()
     return md.feature_importances(spark, model, MODEL_FEATURES)
 
 
@@ -93,7 +96,9 @@ def leaf_encoded_features(spark: SparkSession, root: str) -> DataFrame:
     """Each labelled or candidate account as one-hot leaves of the fitted trees
     followed by its raw features (a sparse vector)."""
     inp = Inputs(spark, root)
-    model = md.fit_gbt(_old_training(inp), MODEL_FEATURES, **GBT_SETTINGS)
+    train = _old_training(inp)
+    model = md.fit_gbt(train, MODEL_FEATURES, **GBT_SETTINGS)
+    train.unpersist()
     encode = md.leaf_encoder(model, MODEL_FEATURES)
     return encode(training_tables(inp)).select("id", "dataset", "label", "stacked_features")
 
@@ -112,6 +117,8 @@ def stacked_model_holdout_quality(spark: SparkSession, root: str) -> DataFrame:
                          ("stacked", md.score_stacked(lr, encode, test, ("id", "label")))):
         q = md.quality(scored)
         rows.append((name, q["rows"], q["accuracy"], q["auc"], q["balanced_accuracy"]))
+    train.unpersist()
+    test.unpersist()
     return spark.createDataFrame(rows, "model STRING, test_rows BIGINT, accuracy DOUBLE, auc DOUBLE, "
                                        "balanced_accuracy DOUBLE")
 
@@ -169,7 +176,9 @@ SEARCH_SCHEMA = "model STRING, draw INT, params STRING, accuracy DOUBLE, auc DOU
 def propensity_search(spark: SparkSession, root: str, n_draws: int = 3, folds: int = 5,
                       seed: int = 0) -> DataFrame:
     """Seeded random search with stratified folds: accuracy and AUC per draw."""
-    results, _, _, _ = _search(_old_training(Inputs(spark, root)), n_draws, folds, seed)
+    train = _old_training(Inputs(spark, root))
+    results, _, _, _ = _search(train, n_draws, folds, seed)
+    train.unpersist()
     return spark.createDataFrame(results, SEARCH_SCHEMA)
 
 

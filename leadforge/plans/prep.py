@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.leads import stand_in_score
 from ..operators import prep as pp
 from ..operators.lists import labelled_sample as _labelled
-from .accounts import feature_rows
+from .accounts import EVENT_COUNTS_SQL, _filled_sql, feature_rows
 from .common import LABELLED_SQL, NETWORK_FEATURES, PROFILE_SQL, STAND_IN_SQL, Inputs, with_sql
 
 CLIPPED = ["fund", "win", "tender", "se_tender", "bidconcern", "se_bidconcern", "login", "se_login"]
@@ -179,3 +179,17 @@ HOLDOUT_ACCURACY_LOSS_SQL = with_sql(
     "c AS (SELECT label, p0, least(greatest(p0, 1e-15), 1 - 1e-15) AS p FROM s)") + (
     "SELECT count(*) AS rows, avg(CASE WHEN (p0 > 0.5) = (label = 1) THEN 1.0 ELSE 0.0 END) AS accuracy, "
     "avg(CASE WHEN label = 1 THEN -ln(p) ELSE -ln(1 - p) END) AS cross_entropy FROM c")
+
+
+def _z_sql() -> str:
+    fm = ("fm AS (SELECT t.id, " + ", ".join(_filled_sql("t." + c, c) for c in NETWORK_FEATURES[:-1])
+          + ", t.years FROM tenured t)")
+    st = "st AS (SELECT " + ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in NETWORK_FEATURES) \
+         + " FROM fm)"
+    z = ", ".join(f"CASE WHEN st.s_{c} IS NULL OR st.s_{c} = 0 THEN 0.0 ELSE (fm.{c} - st.m_{c}) / st.s_{c} END "
+                  f"AS z_{c}" for c in NETWORK_FEATURES)
+    return (with_sql(LABELLED_SQL, EVENT_COUNTS_SQL, fm, st)
+            + f"SELECT fm.id, CAST(l.label AS INTEGER) AS label, {z} FROM fm JOIN labelled l ON l.id = fm.id, st")
+
+
+STANDARDIZED_FEATURES_SQL = _z_sql()

@@ -38,8 +38,12 @@ def source_jdbc(spark: SparkSession, url: str, query: str, options: dict | None
 
 
 def source_csv(spark: SparkSession, path: str, schema: T.StructType, drop_index: bool = False) -> DataFrame:
-    """Header CSV with a declared schema; optionally drop a leading index column."""
-    df = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    """Header CSV with a declared schema; optionally drop a leading index column.
+
+    Surrounding white space is kept: names that differ only by it are different names.
+    """
+    df = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return df.drop(df.columns[0]) if drop_index else df
 
 
@@ -51,14 +55,17 @@ def source_period_lists(spark: SparkSession, path: str, schema: T.StructType, lo
 
 
 def sink_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with header CSV."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite ``path`` with header CSV, keeping surrounding white space
+    (Spark's CSV writer trims it by default)."""
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def sink_by_route(df: DataFrame, path: str, route: str = "route", fmt: str = "csv") -> None:
     """One output folder per team (``route=<team>``), replacing the previous sheets."""
     (df.write.mode("overwrite").partitionBy(route).format(fmt)
-     .option("header", True).save(path))
+     .option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).save(path))
 
 
 def run_folder(spark: SparkSession, job: str, out: str | None = None) -> str:

@@ -5,19 +5,19 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import duck, folder, rows_of
 from leadforge.sources.keyed import KeyedTable
-from leadforge.sources.tables import read_table
+from leadforge.sources.tables import SCHEMAS, read_table
 from leadforge.streaming import jobs
 from leadforge.plans.streams import MEMBER_TABLE_UPSERT_SQL, OPERATOR_LOG_STREAM_COUNTS_SQL
 
 
 def _split_by_arrival(spark, df, col, pieces, out):
     """Write ``df`` as ``pieces`` files in arrival order, one folder per piece."""
-    ranked = df.withColumn("_piece", F.ntile(pieces).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(col, "log_id")))
+    ranked = df.withColumn("_piece", F.ntile(pieces).over(Window.orderBy(col, "log_id")))
     paths = []
     for i in range(1, pieces + 1):
         p = os.path.join(out, f"piece{i:03d}")
@@ -57,7 +57,7 @@ def test_keyed_table_replay_is_idempotent(spark, scratch):
 
 
 def test_current_metrics_older_snapshot_never_wins(spark, scratch):
-    cols = read_table.__globals__["SCHEMAS"]["account_metrics"]
+    cols = SCHEMAS["account_metrics"]
     base = [1, 1, 1.0, 1.0, 1.0, 1.0, 1, 1.0, 1, 1, 1, 1, 1, 1, 1, 0.5, 1.0]
     new = spark.createDataFrame([tuple([7] + base[1:] + [None])], cols).withColumn(
         "updated_at", F.lit("2019-06-02 00:00:00").cast("timestamp_ntz"))
