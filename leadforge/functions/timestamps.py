@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # The platform went live on this day; invalid account times fall back to it.
 EPOCH = "2015-04-08 00:00:00"
-# Reference date of every tenure computation.
+# Every tenure is computed as of this date.
 AS_OF = "2019-12-31 00:00:00"
 
 _TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"

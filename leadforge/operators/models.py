@@ -204,7 +204,7 @@ def cross_validate(folded: DataFrame, fit_and_score, params: list[dict], k: int
     return out
 
 
-def fit_mlp(train: DataFrame, features, layers, label: str = "label", max_iter: int = 200,
+def fit_mlp(train: DataFrame, features, layers, label: str = "label", max_iter: int = 100,
             seed: int = SEED) -> PipelineModel:
     """Perceptron classifier (sigmoid hidden layers, softmax output)."""
     mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="_label", layers=list(layers),

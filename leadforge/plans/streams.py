@@ -40,12 +40,14 @@ SIGNUP_STREAM_MATCHES_SQL = with_sql(PROFILE_SQL) + (
 
 
 def member_table_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Members table upserted period by period from the sign-up records."""
+    """Members table upserted from the sign-up records available now.
+
+    Each load is an idempotent upsert, so loading the periods one at a time as
+    they arrive, in any order, or reloading one, gives these same rows.
+    """
     signups = Inputs(spark, root).t.member_signups
     table = jobs.MemberTable(spark, run_folder(spark, "member_table_upsert", out))
-    periods = sorted(r["period"] for r in signups.select("period").distinct().collect())
-    for p in periods:
-        table.load(signups.filter(F.col("period") == p))
+    table.load(signups)
     return table.read()
 
 
