@@ -122,3 +122,22 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, data_dir, scale):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def _brute_percentile(values, p):
+    s = sorted(values)
+    pos = p * (len(s) - 1)
+    lo, hi = int(pos // 1), int(-(-pos // 1))
+    return s[lo] + (s[hi] - s[lo]) * (pos - lo)
+
+
+@pytest.mark.parametrize("max_bracket", [1, 200_000])
+def test_exact_percentiles_match_brute_force(spark, data_dir, max_bracket):
+    prof = Inputs(spark, folder(data_dir, "odd")).profile
+    cols = ["fund", "login", "contract_rate"]
+    probs = [0.0, 0.01, 0.37, 0.5, 0.99, 1.0]
+    got = pp.exact_percentiles(prof, cols, probs, max_bracket=max_bracket)
+    rows = prof.select(*cols).collect()
+    for c in cols:
+        values = [float(r[c]) for r in rows if r[c] is not None]
+        assert got[c] == pytest.approx([_brute_percentile(values, p) for p in probs])
