@@ -179,12 +179,14 @@ def logistic_args(params: dict, n_rows: int) -> dict:
 
 
 def cross_validate(folded: DataFrame, fit_and_score, params: list[dict], k: int = 5,
-                   label: str = "label", parallelism: int = 4) -> list[dict]:
+                   label: str = "label", parallelism: int = 1) -> list[dict]:
     """Mean fold accuracy and AUC per parameter draw.
 
     ``fit_and_score(train, test, params)`` returns the test rows with
-    ``probability`` and ``label``.  Every (draw, fold) fit is an independent
-    Spark job submitted from its own thread, so fits run concurrently.
+    ``probability`` and ``label``.  With ``parallelism > 1`` the (draw, fold)
+    fits are submitted from several threads; that pays off when each fit is
+    large enough to leave the cluster idle, while small fits are limited by
+    job scheduling and run best one at a time.
     """
     def one(task):
         i, f = task
