@@ -183,3 +183,39 @@ SENT_LIST_CONVERSION_RATES_SQL = (
     "AND b.period BETWEEN s.period AND s.period + 1)) AS converted, "
     "count_if(EXISTS (SELECT 1 FROM b WHERE b.name = s.name AND b.period BETWEEN s.period AND s.period + 1)) "
     "/ count(*) AS rate FROM s GROUP BY s.period")
+
+
+def conversion_rate_by_band(spark: SparkSession, root: str, window: int = 1) -> DataFrame:
+    """Per probability band of the sent lists (at least 0.5, 0.4 to 0.5, below
+    0.4): distinct (period, name) leads, how many bought in that period or the
+    next ``window`` periods, and the rate; checks that scores rank buyers."""
+    t = Inputs(spark, root).t
+    p = F.col("probability")
+    band = F.when(p >= 0.5, "high").when(p >= 0.4, "middle").otherwise("low")
+    sent = (t.sent_lists.filter(F.col("name").isNotNull())
+            .groupBy("period", "name").agg(F.max("probability").alias("probability"))
+            .withColumn("band", band))
+    bought = (t.member_signups.filter(F.col("name").isNotNull()).select(F.col("period").alias("_p"), "name")
+              .distinct())
+    hits = sent.join(bought, (sent["name"] == bought["name"]) & bought["_p"].between(
+        sent["period"], sent["period"] + window), "left_semi").withColumn("_hit", F.lit(1))
+    flagged = sent.join(hits.select("period", "name", "_hit"), ["period", "name"], "left")
+    counted = flagged.groupBy("band").agg(F.count(F.lit(1)).alias("leads"), F.count("_hit").alias("converted"))
+    frame = spark.createDataFrame([(0, "high"), (1, "middle"), (2, "low")], "_o INT, band STRING")
+    return (frame.join(counted, "band", "left").orderBy("_o")
+            .select("band", F.coalesce("leads", F.lit(0)).cast("bigint").alias("leads"),
+                    F.coalesce("converted", F.lit(0)).cast("bigint").alias("converted"))
+            .withColumn("rate", F.when(F.col("leads") > 0, F.col("converted") / F.col("leads"))))
+
+
+CONVERSION_RATE_BY_BAND_SQL = (
+    "WITH s AS (SELECT period, name, max(probability) AS p FROM sent_lists WHERE name IS NOT NULL "
+    "GROUP BY period, name),\n"
+    "b AS (SELECT DISTINCT period, name FROM member_signups WHERE name IS NOT NULL),\n"
+    "f AS (SELECT CASE WHEN p >= 0.5 THEN 'high' WHEN p >= 0.4 THEN 'middle' ELSE 'low' END AS band, "
+    "EXISTS (SELECT 1 FROM b WHERE b.name = s.name AND b.period BETWEEN s.period AND s.period + 1) AS hit FROM s)\n"
+    "SELECT k.band, (SELECT count(*) FROM f WHERE f.band = k.band) AS leads, "
+    "coalesce((SELECT count_if(hit) FROM f WHERE f.band = k.band), 0) AS converted, "
+    "CASE WHEN (SELECT count(*) FROM f WHERE f.band = k.band) > 0 THEN (SELECT count_if(hit) FROM f WHERE "
+    "f.band = k.band) / (SELECT count(*) FROM f WHERE f.band = k.band) END AS rate "
+    "FROM (VALUES ('high'), ('middle'), ('low')) k(band)")

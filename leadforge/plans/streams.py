@@ -70,3 +70,20 @@ LATE_CLICK_RECORDS_SQL = (
     "SELECT DISTINCT log_id, user_id, operator_type, created_at, received_at, "
     "date_diff('second', created_at, received_at) AS delay_seconds FROM operator_log "
     "WHERE date_diff('second', created_at, received_at) > 3600")
+
+
+def late_share_by_day(spark: SparkSession, root: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Per day of ``created_at``: distinct records, those that arrived more than
+    an hour late, and their share; sizes the streaming watermark."""
+    log = Inputs(spark, root).t.operator_log.dropDuplicates(["log_id"])
+    delay = F.timestamp_diff("SECOND", F.col("created_at"), F.col("received_at"))
+    return (log.groupBy(F.to_date("created_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(delay > late_after_seconds).alias("late"))
+            .withColumn("late_share", F.col("late") / F.col("records")))
+
+
+LATE_SHARE_BY_DAY_SQL = (
+    "WITH l AS (SELECT DISTINCT log_id, created_at, received_at FROM operator_log)\n"
+    "SELECT CAST(created_at AS DATE) AS day, count(*) AS records, "
+    "count_if(date_diff('second', created_at, received_at) > 3600) AS late, "
+    "count_if(date_diff('second', created_at, received_at) > 3600) / count(*) AS late_share FROM l GROUP BY 1")
