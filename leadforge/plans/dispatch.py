@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.leads import FEEDBACK_COLUMNS, stand_in_score
 from ..operators import dispatch as dp
 from ..operators.lists import candidate_accounts, labelled_sample as _labelled
+from ..sources.io import run_folder, sink_by_route, write_table
 from .common import LABELLED_SQL, STAND_IN_SQL, TOUCHPOINT_SQL, YANGTZE_SQL, Inputs, with_sql
 
 LEAD_COLUMNS = ["id", "name", "province", "cohort", "years", "probability"]
@@ -75,10 +76,18 @@ QUOTA_LEAD_LIST_SQL = (with_sql(LABELLED_SQL, SCORED_SQL, QUOTA_SQL)
                        + "SELECT position, id, name, province, cohort, probability FROM quota")
 
 
-def routed_call_sheets(spark: SparkSession, root: str) -> DataFrame:
-    """The quota list routed to teams, as call sheets without probability."""
+def routed_call_sheets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The quota list routed to teams, as call sheets without probability.
+
+    Writes one folder per route under ``out/sheets`` (``route=<team>``),
+    replacing the sheets of a previous period written there, and returns the
+    sheets.
+    """
+    folder = run_folder(spark, "routed_call_sheets", out)
     routed = dp.dispatch_routing(quota_list(Inputs(spark, root)))
-    return dp.call_sheet(routed)
+    sheets = write_table(dp.call_sheet(routed), f"{folder}/all")
+    sink_by_route(sheets, f"{folder}/sheets")
+    return sheets
 
 
 ROUTED_CALL_SHEETS_SQL = with_sql(LABELLED_SQL, SCORED_SQL, QUOTA_SQL) + (
@@ -87,10 +96,21 @@ ROUTED_CALL_SHEETS_SQL = with_sql(LABELLED_SQL, SCORED_SQL, QUOTA_SQL) + (
     + ", ".join(f"CAST(NULL AS VARCHAR) AS {c}" for c in FEEDBACK_COLUMNS) + " FROM quota")
 
 
-def regional_top_leads(spark: SparkSession, root: str) -> DataFrame:
-    """Top 50 leads, then the next 100 of each region group."""
-    leads = dp.threshold_filter(scored_candidates(Inputs(spark, root)))
-    return dp.regional_top_k(leads, 50, 100)
+def regional_leads(inp: Inputs) -> DataFrame:
+    """Top 50 leads, then the next 100 of each region group (stand-in scores)."""
+    return dp.regional_top_k(dp.threshold_filter(scored_candidates(inp)), 50, 100)
+
+
+def regional_top_leads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Top 50 leads, then the next 100 of each region group.
+
+    Writes the lists and the number of leads per team under ``out``; returns
+    the lists.
+    """
+    folder = run_folder(spark, "regional_top_leads", out)
+    leads = write_table(regional_leads(Inputs(spark, root)), f"{folder}/leads")
+    write_table(dp.team_counts(spark, leads), f"{folder}/team_counts")
+    return leads
 
 
 REGIONAL_TOP_LEADS_SQL = with_sql(
@@ -163,7 +183,7 @@ ORDERED_HEAD_FRACTION_SQL = with_sql(LABELLED_SQL) + (
 
 def regional_team_counts(spark: SparkSession, root: str) -> DataFrame:
     """Number of leads each team receives from the regional top-lead list."""
-    return dp.team_counts(spark, regional_top_leads(spark, root))
+    return dp.team_counts(spark, regional_leads(Inputs(spark, root)))
 
 
 REGIONAL_TEAM_COUNTS_SQL = "WITH r AS (" + REGIONAL_TOP_LEADS_SQL + ")\n" + (

@@ -141,3 +141,26 @@ def test_exact_percentiles_match_brute_force(spark, data_dir, max_bracket):
     for c in cols:
         values = [float(r[c]) for r in rows if r[c] is not None]
         assert got[c] == pytest.approx([_brute_percentile(values, p) for p in probs])
+
+
+def test_hot_user_counts_are_exact(spark):
+    # Made-up click log: one user holds a third of the rows, a tenth of records arrive twice.
+    from leadforge.operators import events as ev
+    rows = []
+    for i in range(3000):
+        user = 1 if i % 3 == 0 else 2 + i % 50
+        rows.append((i, user, 1 + i % 9, None, None))
+        if i % 10 == 0:
+            rows.append((i, user, 1 + i % 9, None, None))
+    log = spark.createDataFrame(rows, "log_id BIGINT, user_id BIGINT, operator_type INT, created_at TIMESTAMP_NTZ, "
+                                      "received_at TIMESTAMP_NTZ").repartition(6)
+    users = spark.createDataFrame([(u, 100 + u % 7) for u in range(1, 60)], "id BIGINT, company_id BIGINT")
+    accounts = spark.createDataFrame([(100 + k,) for k in range(7)], "id BIGINT")
+    got = {(r.company_id, r.operator_type): r.operate_num
+           for r in ev.event_type_counts(log, users, accounts).collect()}
+    want = {}
+    for i in range(3000):
+        user = 1 if i % 3 == 0 else 2 + i % 50
+        key = (100 + user % 7, 1 + i % 9)
+        want[key] = want.get(key, 0) + 1
+    assert got == want
