@@ -38,6 +38,16 @@ def training_tables(inp: Inputs) -> DataFrame:
     return labelled.select(*cols).unionByName(candidates.select(*cols))
 
 
+def stored_tables(inp: Inputs, folder: str) -> DataFrame:
+    """``training_tables`` written once under ``folder`` and read back, so that
+    training and scoring share one pass over the click log."""
+    return write_table(training_tables(inp), f"{folder}/tables")
+
+
+def _old_of(tables: DataFrame) -> DataFrame:
+    return md.stable_layout(pp.class_weights(tables.filter(F.col("dataset") == "sample_old")))
+
+
 def feature_label_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build and write the training samples and the table of accounts to score.
 
@@ -75,13 +85,13 @@ def _old_training(inp: Inputs) -> DataFrame:
     return md.stable_layout(pp.class_weights(old))
 
 
-def gbt_propensity_scores(spark: SparkSession, root: str) -> DataFrame:
+def gbt_propensity_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Boosted-tree P(pay) of every candidate, trained on old labelled accounts."""
-    inp = Inputs(spark, root)
-    train = _old_training(inp)
+    tables = stored_tables(Inputs(spark, root), run_folder(spark, "gbt_propensity_scores", out))
+    train = _old_of(tables)
     model = md.fit_gbt(train, MODEL_FEATURES, **GBT_SETTINGS)
     train.unpersist()
-    return md.score(model, training_tables(inp).filter(F.col("dataset") == "candidates"))
+    return md.score(model, tables.filter(F.col("dataset") == "candidates"))
 
 
 def feature_importances(spark: SparkSession, root: str) -> DataFrame:
@@ -92,23 +102,25 @@ def feature_importances(spark: SparkSession, root: str) -> DataFrame:
     return md.feature_importances(spark, model, MODEL_FEATURES)
 
 
-def leaf_encoded_features(spark: SparkSession, root: str) -> DataFrame:
+def leaf_encoded_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each labelled or candidate account as one-hot leaves of the fitted trees
     followed by its raw features (a sparse vector)."""
-    inp = Inputs(spark, root)
-    train = _old_training(inp)
+    tables = stored_tables(Inputs(spark, root), run_folder(spark, "leaf_encoded_features", out))
+    train = _old_of(tables)
     model = md.fit_gbt(train, MODEL_FEATURES, **GBT_SETTINGS)
     train.unpersist()
     encode = md.leaf_encoder(model, MODEL_FEATURES)
-    return encode(training_tables(inp)).select("id", "dataset", "label", "stacked_features")
+    return encode(tables).select("id", "dataset", "label", "stacked_features")
 
 
 def stacked_model_holdout_quality(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out quality of the trees and of the logistic model on their leaves."""
     inp = Inputs(spark, root)
-    old = pp.holdout_split(training_tables(inp).filter(F.col("dataset") == "sample_old"), "id", 0, 0.2)
+    old = md.stable_layout(pp.holdout_split(
+        training_tables(inp).filter(F.col("dataset") == "sample_old"), "id", 0, 0.2))
     train = md.stable_layout(pp.class_weights(old.filter(F.col("split") == "train")))
     test = md.stable_layout(old.filter(F.col("split") == "test"))
+    old.unpersist()
     gbt = md.fit_gbt(train, MODEL_FEATURES, **GBT_SETTINGS)
     encode = md.leaf_encoder(gbt, MODEL_FEATURES)
     lr = md.fit_stacked(train, encode, reg_param=0.01)
@@ -194,14 +206,15 @@ def propensity_call_list(spark: SparkSession, root: str, out: str | None = None,
     """
     inp = Inputs(spark, root)
     folder = run_folder(spark, "propensity_call_list", out)
-    train = _old_training(inp)
+    tables = stored_tables(inp, folder)
+    train = _old_of(tables)
     results, best_tree, best_lr, n = _search(train, n_draws, folds, seed)
     write_table(spark.createDataFrame(results, SEARCH_SCHEMA), f"{folder}/search")
     gbt = md.fit_gbt(train, MODEL_FEATURES, **best_tree)
     write_table(md.feature_importances(spark, gbt, MODEL_FEATURES), f"{folder}/feature_importances")
     encode = md.leaf_encoder(gbt, MODEL_FEATURES)
     lr = md.fit_stacked(train, encode, **md.logistic_args(best_lr, n))
-    candidates = training_tables(inp).filter(F.col("dataset") == "candidates")
+    candidates = tables.filter(F.col("dataset") == "candidates")
     scored = md.score_stacked(lr, encode, candidates, ("id", "name", "province", "cohort", "years"))
     old = dp.threshold_filter(scored.filter(F.col("cohort") == "old"))
     new = dp.threshold_filter(dp.touchpoint_filter(scored))
@@ -216,14 +229,13 @@ def propensity_call_list(spark: SparkSession, root: str, out: str | None = None,
 def new_account_top_leads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Trees trained on all labelled accounts rank touchpoint new accounts;
     the 50 best above 0.5 are written and returned."""
-    inp = Inputs(spark, root)
-    tables = training_tables(inp)
+    folder = run_folder(spark, "new_account_top_leads", out)
+    tables = stored_tables(Inputs(spark, root), folder)
     labelled = md.stable_layout(pp.class_weights(tables.filter(F.col("dataset") != "candidates")))
     model = md.fit_gbt(labelled, MODEL_FEATURES, **GBT_SETTINGS)
     tp = dp.touchpoint_filter(tables.filter(F.col("dataset") == "candidates"))
     scored = md.score(model, tp, ("id", "name", "province"))
     top = dp.top_leads(scored, 50).select("rank", "id", "name", "province", "probability")
-    folder = run_folder(spark, "new_account_top_leads", out)
     result = write_table(top, f"{folder}/top_leads")
     labelled.unpersist()
     return result
@@ -244,7 +256,8 @@ def neural_accept_leads(spark: SparkSession, root: str, out: str | None = None,
     """
     inp = Inputs(spark, root)
     folder = run_folder(spark, "neural_accept_leads", out)
-    population = feature_rows(inp)
+    population = write_table(feature_rows(inp).select("id", "name", "province", *NETWORK_FEATURES),
+                             f"{folder}/features")
     sample = ls.labelled_sample(inp.profile, inp.t.name_lists).select("id", "label")
     z_cols = [f"z_{c}" for c in NETWORK_FEATURES]
     z_all = pp.standardize(population, population, NETWORK_FEATURES)
