@@ -141,3 +141,40 @@ def test_woe_category_encoding_uses_pooled_and_null_bins(spark):
     enc = {r.province: r.woe for r in woe.woe_category_encode(probe, "province", bins).collect()}
     assert enc["C"] == enc["Z"] == kinds[("pooled", None)].woe
     assert enc[None] == kinds[("null", None)].woe and enc["A"] == kinds[("value", "A")].woe
+
+
+def test_propensity_search_reports_every_draw(spark, data_dir):
+    small = folder(data_dir, "sf0.01")
+    rows = models.propensity_search(spark, small, n_draws=2, folds=3, seed=7).collect()
+    assert sorted((r.model, r.draw) for r in rows) == [("stacked", 0), ("stacked", 1), ("trees", 0), ("trees", 1)]
+    for r in rows:
+        assert 0.0 <= r.accuracy <= 1.0 and (r.auc is None or 0.0 <= r.auc <= 1.0)
+    assert md.draw_params(md.TREE_SPACE, 2, 7) == md.draw_params(md.TREE_SPACE, 2, 7)
+
+
+def test_propensity_call_list_follows_quota_and_routing(spark, data_dir, scratch):
+    small = folder(data_dir, "sf0.01")
+    rows = models.propensity_call_list(spark, small, out=scratch, n_draws=1, folds=3,
+                                       old_quota=20, new_quota=5).orderBy("position").collect()
+    cand = {r.id: r for r in lists.candidate_pool(spark, small).collect()}
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    cohorts = [r.cohort for r in rows]
+    assert cohorts == sorted(cohorts, key=lambda c: c != "old")
+    assert cohorts.count("old") <= 20 and cohorts.count("new") <= 5
+    for r in rows:
+        assert r.id in cand and r.probability > 0.5
+        region = "yangtze_delta" if r.province in ("上海市", "江苏省", "浙江省", "安徽省") else "other"
+        assert r.route == ("product" if r.position <= 50 else region)
+    old = [r.probability for r in rows if r.cohort == "old"]
+    assert old == sorted(old, reverse=True)
+    import os
+    assert any(p.startswith("route=") for p in os.listdir(os.path.join(scratch, "sheets")))
+
+
+def test_scorecard_iv_summary_matches_bins(spark, root):
+    summary = {r.variable: r for r in scorecard.scorecard_iv_summary(spark, root).collect()}
+    bins = scorecard.woe_numeric_bins(spark, root).collect()
+    assert set(summary) == set(CREDIT_FEATURES)
+    for var, s in summary.items():
+        mine = [b for b in bins if b.variable == var]
+        assert s.bins == len(mine) and s.iv == pytest.approx(mine[0].iv) and s.kept == (s.iv > 0.001)
