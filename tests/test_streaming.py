@@ -47,6 +47,7 @@ def test_click_stream_survives_restart_and_batching(spark, data_dir, scratch):
 
 
 def test_keyed_table_replay_is_idempotent(spark, scratch):
+    # Made-up keyed counts for the test.
     t = KeyedTable(spark, os.path.join(scratch, "t"), ["k"], "sum", values=["n"])
     a = spark.createDataFrame([(1, 2), (2, 3)], "k INT, n BIGINT")
     b = spark.createDataFrame([(1, 5)], "k INT, n BIGINT")
@@ -57,6 +58,7 @@ def test_keyed_table_replay_is_idempotent(spark, scratch):
 
 
 def test_current_metrics_older_snapshot_never_wins(spark, scratch):
+    # Made-up metric snapshots of one supplier for the test.
     cols = SCHEMAS["account_metrics"]
     base = [1, 1, 1.0, 1.0, 1.0, 1.0, 1, 1.0, 1, 1, 1, 1, 1, 1, 1, 0.5, 1.0]
     new = spark.createDataFrame([tuple([7] + base[1:] + [None])], cols).withColumn(
