@@ -137,3 +137,26 @@ def unambiguous_accounts(profile: DataFrame, as_of: str = AS_OF) -> DataFrame:
 def unambiguous_names(profile: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """id, name, province, cohort, years of unambiguously named accounts."""
     return unambiguous_accounts(profile, as_of).select("id", "name", "province", "cohort", "years")
+
+
+def normalized_name(col):
+    """Name with surrounding white space (including the full-width space) removed
+    and letters lower-cased, for spotting near matches."""
+    return F.lower(F.regexp_replace(col, "^[\\s\\u3000]+|[\\s\\u3000]+$", ""))
+
+
+def near_miss_list_names(profile: DataFrame, lists: DataFrame) -> DataFrame:
+    """List entries that match no profile name exactly but do after trimming
+    white space and folding case, with the smallest-id account they match.
+
+    Both sides are reduced to one row per normalised name before the join, so
+    a common name cannot multiply rows.
+    """
+    entries = lists.filter(F.col("name").isNotNull()).select("list_name", "name").distinct()
+    unmatched = entries.join(profile.select("name"), "name", "left_anti")
+    accounts = (profile.groupBy(normalized_name(F.col("name")).alias("_key"))
+                .agg(F.min(F.struct("id", "name")).alias("_acc")))
+    return (unmatched.withColumn("_key", normalized_name(F.col("name")))
+            .join(accounts, "_key", "inner")
+            .select("list_name", "name", F.col("_acc.name").alias("account_name"),
+                    F.col("_acc.id").alias("id")))

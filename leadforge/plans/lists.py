@@ -103,3 +103,23 @@ UNAMBIGUOUS_SQL = ("unambiguous AS (SELECT * FROM tenured WHERE name IN "
                    "(SELECT name FROM tenured GROUP BY name HAVING count(*) = 1))")
 UNAMBIGUOUS_NAMES_SQL = (with_sql(TENURED_SQL, UNAMBIGUOUS_SQL)
                          + "SELECT id, name, province, cohort, years FROM unambiguous")
+
+
+def near_miss_list_names(spark: SparkSession, root: str) -> DataFrame:
+    """List entries that miss every account only by case or stray white space."""
+    inp = Inputs(spark, root)
+    return ls.near_miss_list_names(inp.profile, inp.t.name_lists)
+
+
+def _norm_sql(col: str) -> str:
+    # White space class plus the full-width space U+3000.
+    return f"lower(regexp_replace({col}, '^[\\s\\x{{3000}}]+|[\\s\\x{{3000}}]+$', '', 'g'))"
+
+
+NEAR_MISS_LIST_NAMES_SQL = with_sql(
+    PROFILE_SQL,
+    "e AS (SELECT DISTINCT list_name, name FROM name_lists WHERE name IS NOT NULL "
+    "AND name NOT IN (SELECT name FROM profile))",
+    "a AS (SELECT " + _norm_sql("name") + " AS k, min(id) AS id, arg_min(name, id) AS account_name "
+    "FROM profile GROUP BY 1)") + (
+    "SELECT e.list_name, e.name, a.account_name, a.id FROM e JOIN a ON a.k = " + _norm_sql("e.name"))
