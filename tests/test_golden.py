@@ -146,3 +146,11 @@ def test_days_to_convert_skips_repaired_and_late(spark):
         "paid_at", F.col("paid_at").cast("timestamp_ntz"))
     got = {r.days: r.members for r in bt.days_to_convert(acc, sign).collect()}
     assert got == {10: 1}
+
+
+def test_near_miss_names_trim_full_width_spaces_and_case(spark):
+    prof = spark.createDataFrame([(1, "Acme Ltd"), (2, "东方公司"), (3, "东方公司")], "id BIGINT, name STRING")
+    lists = spark.createDataFrame([("paid", "　东方公司 "), ("paid", "acme ltd"), ("paid", "Acme Ltd"),
+                                   ("refused", "Other"), ("refused", None)], "list_name STRING, name STRING")
+    got = sorted((r.name, r.account_name, r.id) for r in ls.near_miss_list_names(prof, lists).collect())
+    assert got == [("acme ltd", "Acme Ltd", 1), ("　东方公司 ", "东方公司", 2)]
