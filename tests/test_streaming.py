@@ -81,3 +81,25 @@ def test_member_table_any_order_and_reload(spark, data_dir, scratch):
         table.load(signups.filter(F.col("period") == p))
     expected = duck(root).execute(MEMBER_TABLE_UPSERT_SQL).fetchall()
     assert rows_of(table.read().collect()) == rows_of(expected)
+
+
+def test_signup_stream_restarts_without_loss_or_repeats(spark, data_dir, scratch):
+    from leadforge.plans.common import Inputs
+    from leadforge.plans.streams import SIGNUP_STREAM_MATCHES_SQL
+    root = folder(data_dir, "odd")
+    inp = Inputs(spark, root)
+    signups = read_table(spark, root, "member_signups")
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    out = os.path.join(scratch, "state")
+    periods = sorted(r.period for r in signups.select("period").distinct().collect())
+    for p in periods + periods[:1]:
+        # Deliver one period's file (the first one twice), then restart from the checkpoint.
+        piece = os.path.join(scratch, f"p{p}-{len(os.listdir(inbox))}")
+        signups.filter(F.col("period") == p).coalesce(1).write.parquet(piece)
+        for f in os.listdir(piece):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(piece, f), os.path.join(inbox, f"{len(os.listdir(inbox)):03d}-{f}"))
+        got = jobs.signup_matches(spark, inbox, inp.t.sent_lists, inp.profile, out)
+    expected = duck(root).execute(SIGNUP_STREAM_MATCHES_SQL).fetchall()
+    assert rows_of(got.collect()) == rows_of(expected)
