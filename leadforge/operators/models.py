@@ -206,11 +206,17 @@ def cross_validate(folded: DataFrame, fit_and_score, params: list[dict], k: int
     return out
 
 
-def fit_mlp(train: DataFrame, features, layers, label: str = "label", max_iter: int = 100,
-            seed: int = SEED) -> PipelineModel:
-    """Perceptron classifier (sigmoid hidden layers, softmax output)."""
+def fit_mlp(train: DataFrame, features, layers, label: str = "label", max_iter: int = 50,
+            seed: int = SEED, solver: str = "gd", step_size: float = 0.3) -> PipelineModel:
+    """Perceptron classifier (sigmoid hidden layers, softmax output).
+
+    The default is 50 full-batch gradient-descent epochs: on a few hundred
+    labelled rows, L-BFGS without a penalty drives the network to certainty
+    (hold-out cross-entropy above 10), while these epochs keep calibrated
+    probabilities (about 0.65 on the same hold-out).
+    """
     mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="_label", layers=list(layers),
-                                         maxIter=max_iter, seed=seed)
+                                         maxIter=max_iter, seed=seed, solver=solver, stepSize=step_size)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), mlp])
     return pipe.fit(train.withColumn("_label", F.col(label).cast("double")))
 
