@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import lists as ls
 from .common import LABELLED_SQL, LISTS_SQL, PROFILE_SQL, TENURED_SQL, Inputs, with_sql
