@@ -103,3 +103,14 @@ def test_signup_stream_restarts_without_loss_or_repeats(spark, data_dir, scratch
         got = jobs.signup_matches(spark, inbox, inp.t.sent_lists, inp.profile, out)
     expected = duck(root).execute(SIGNUP_STREAM_MATCHES_SQL).fetchall()
     assert rows_of(got.collect()) == rows_of(expected)
+
+
+def test_keyed_table_compacts_and_still_replays(spark, scratch):
+    # Made-up keyed counts for the test: 7 merges with a snapshot every 3.
+    t = KeyedTable(spark, os.path.join(scratch, "c"), ["k"], "sum", values=["n"], compact_every=3)
+    for v in range(7):
+        t.merge(spark.createDataFrame([(v % 2, 1), (9, v)], "k INT, n BIGINT"), v)
+    t.merge(spark.createDataFrame([(5, 1), (9, 4)], "k INT, n BIGINT"), 4)
+    assert sorted(map(tuple, t.read().collect())) == [(0, 4), (1, 3), (9, 21)]
+    snaps = [p for p in os.listdir(os.path.join(scratch, "c")) if p.startswith("s=")]
+    assert snaps
