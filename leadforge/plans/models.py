@@ -290,3 +290,22 @@ def platt_calibrated_scores(spark: SparkSession, root: str) -> DataFrame:
     a, b = md.fit_platt(fit_rows, "score")
     calibrated = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col("score") + F.lit(b))))
     return scores.select("id", "score", F.when(F.col("score").isNotNull(), calibrated).alias("calibrated"))
+
+
+def calibrated_quota_list(spark: SparkSession, root: str, old_quota: int = 220,
+                          new_quota: int = 30) -> DataFrame:
+    """Quota call list ranked by the Platt-calibrated expert score instead of a
+    trained propensity model: 220 best old candidates above 0.5, then the 30
+    best touchpoint new candidates above 0.5, routed to calling teams."""
+    inp = Inputs(spark, root)
+    scored = ex.with_expert_score(inp.profile).select("id", "score")
+    sample = ls.labelled_sample(inp.profile, inp.t.name_lists).select("id", "label")
+    a, b = md.fit_platt(scored.join(sample, "id", "inner").filter(F.col("score").isNotNull()), "score")
+    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col("score") + F.lit(b))))
+    pool = ls.candidate_accounts(inp.profile, inp.t.name_lists, inp.t.accounts)
+    leads = (pool.join(scored.filter(F.col("score").isNotNull()), "id", "inner")
+             .select("id", "name", "province", "cohort", "years", prob.alias("probability")))
+    old = dp.threshold_filter(leads.filter(F.col("cohort") == "old"))
+    new = dp.threshold_filter(dp.touchpoint_filter(leads))
+    return dp.dispatch_routing(dp.quota_merge(old, new, old_quota, new_quota)).select(
+        "position", "id", "name", "province", "cohort", "probability", "route")

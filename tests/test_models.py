@@ -178,3 +178,14 @@ def test_scorecard_iv_summary_matches_bins(spark, root):
     for var, s in summary.items():
         mine = [b for b in bins if b.variable == var]
         assert s.bins == len(mine) and s.iv == pytest.approx(mine[0].iv) and s.kept == (s.iv > 0.001)
+
+
+def test_calibrated_quota_list(spark, root):
+    rows = models.calibrated_quota_list(spark, root).orderBy("position").collect()
+    cand = {r.id: r for r in lists.candidate_pool(spark, root).collect()}
+    cohorts = [r.cohort for r in rows]
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    assert cohorts == sorted(cohorts, key=lambda c: c != "old")
+    assert cohorts.count("old") <= 220 and cohorts.count("new") <= 30
+    assert all(r.id in cand and 0.5 < r.probability <= 1.0 for r in rows)
+    assert all(r.route == "product" for r in rows if r.position <= 50)
