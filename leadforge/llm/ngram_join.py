@@ -35,41 +35,54 @@ from .cells import PACKED, buckets, pack, shared
 from .components import components
 from .words import hash_words, shingles, slices
 
-SLOTS = 1 << 20        # size of the table of frequent n-grams
+SLOTS = 1 << 20        # size of each table of frequencies
+MEETINGS = 8           # regions in which two linked documents meet
+OUTLINE = 256          # classes whose sizes bound the difference of two sets
 PIVOT_ROUNDS = 3       # pivots per region before the remaining pairs are compared
 
 
-def _slot(grams: np.ndarray) -> np.ndarray:
-    return (grams & np.uint64(SLOTS - 1)).astype(np.int64)
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
 def _frequent(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """(slot, n): slots that hold at least 8 times their share of a slice's n-grams."""
+    """(slot, n): words found three times in a slice; from SLOTS on, n-grams with 8 times their share."""
     for batch in batches:
         for part in slices(batch):
-            grams, _ = shingles(hash_words(part.column("text")), k)
-            n = np.bincount(_slot(grams), minlength=SLOTS)
-            hot = np.flatnonzero(n >= 8 * (1 + len(grams) / SLOTS))
+            words = hash_words(part.column("text"))
+            grams, _ = shingles(words, k)
+            n = np.concatenate([np.bincount(_slot(x), minlength=SLOTS) for x in (words.hashes, grams)])
+            hot = np.flatnonzero(n >= np.repeat([3, 8 * (1 + len(grams) / SLOTS)], SLOTS))
             yield pa.record_batch({"slot": pa.array(hot, pa.int64()), "n": pa.array(n[hot], pa.int64())})
 
 
 def rarity_order(docs: DataFrame, k: int) -> np.ndarray:
-    """A level from 0 (rare) to 31 for each slot of n-gram hashes, over all documents.
+    """The logarithm of each slot's frequency over all documents; 0 for rare words and n-grams.
 
-    Any levels give exact results; these keep frequent n-grams from being
-    pivots.  The table has a fixed size (1 MB).
+    Any order of the n-grams gives exact results; this one keeps those that
+    many documents share from being pivots.  The table has a fixed size (8 MB).
     """
     found = (docs.select("text").mapInArrow(partial(_frequent, k=k), "slot bigint, n bigint")
-             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    level = np.zeros(SLOTS, np.uint8)
-    level[found["slot"].to_numpy(np.int64)] = np.minimum(31, 1 + np.log2(found["n"].to_numpy(float)))
+             .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
+    level = np.zeros(2 * SLOTS, np.float32)
+    level[found.column("slot").to_numpy()] = np.log2(found.column("n").to_numpy() + 1.0)
     return level
 
 
 def _sets(column: pa.Array, k: int, level: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each text's distinct n-grams, rarest first, and a key of the set (0: empty)."""
-    grams, first = shingles(hash_words(column), k)
-    ranked = (level[_slot(grams)].astype(np.uint64) << np.uint64(58)) | (grams >> np.uint64(6))
+    """Each text's distinct n-grams, rarest first, and a key of the set (0: empty).
+
+    An n-gram that is not frequent itself counts as rare as its words are.
+    """
+    words = hash_words(column)
+    grams, first = shingles(words, k)
+    text = np.repeat(np.arange(len(column)), np.diff(first))
+    start = np.arange(len(grams)) - first[text] + words.first[text]
+    until = np.append(0, np.cumsum(level[_slot(words.hashes)], dtype=np.float64))
+    common = until[np.minimum(start + k, words.first[text + 1])] - until[start]
+    own = level[SLOTS + _slot(grams)]
+    rank = np.where(own > 0, 32 + np.minimum(own, 31), np.minimum(common / k * 1.2, 31)).astype(np.uint64)
+    ranked = (rank << np.uint64(58)) | (grams >> np.uint64(6))
     sets = [np.unique(ranked[a:b]) for a, b in zip(first[:-1], first[1:])]
     keys = b"".join(hashlib.blake2b(s.tobytes(), digest_size=8).digest() if len(s) else b"\0" * 8 for s in sets)
     return sets, np.frombuffer(keys, np.int64)
@@ -91,7 +104,7 @@ def _regions(batches: Iterator[pa.RecordBatch], k: int, level, num: int, den: in
             sets, keys = _sets(part.column("text"), k, level.value)
             _, once = np.unique(keys, return_index=True)
             once = [i for i in once if keys[i]]
-            window = [sets[i][:len(sets[i]) - -(-num * len(sets[i]) // den) + 1] for i in once]
+            window = [sets[i][:len(sets[i]) - -(-num * len(sets[i]) // den) + MEETINGS] for i in once]
             if once:
                 member = np.repeat(keys[once], [len(w) for w in window])
                 yield from pack(np.concatenate(window), [member.view(np.uint64)], count)
@@ -103,8 +116,12 @@ def _members(batches: Iterator[pa.RecordBatch], k: int, level) -> Iterator[pa.Re
             sets, keys = _sets(part.column("text"), k, level.value)
             at = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             grams = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
+            row = np.repeat(np.arange(len(sets)), np.diff(at))
+            outline = np.bincount(row * OUTLINE + (grams & (OUTLINE - 1)), minlength=len(sets) * OUTLINE)
+            cuts = np.arange(len(sets) + 1, dtype=np.int32) * OUTLINE
             yield pa.record_batch({"member": pa.array(keys),
-                                   "grams": pa.ListArray.from_arrays(pa.array(at), pa.array(grams))})
+                                   "grams": pa.ListArray.from_arrays(pa.array(at), pa.array(grams)),
+                                   "outline": pa.ListArray.from_arrays(pa.array(cuts), pa.array(outline.astype(np.int32)))})
 
 
 def rows_with_ids(df: DataFrame, ids: DataFrame, key: str, small: int = 4_000_000) -> DataFrame:
@@ -137,19 +154,39 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         partial(_regions, k=k, level=level, num=num, den=den, count=buckets(docs)), PACKED), ["member"])
     size = rows.where("member is not null").groupBy("member").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     cells = cells.distinct().join(size.select("member", "n"), "member").checkpoint()
+    for _ in range(2):
+        met = (cells.groupBy("member").agg(F.count("*").alias("cells"), F.first("n").alias("n"))
+               .where(F.col("cells") >= F.least(F.lit(MEETINGS), F.ceil(F.col("n") * num / den))))
+        cells = cells.join(met.select("member"), "member", "left_semi")
+        several = cells.groupBy("cell").agg((F.min("member") < F.max("member")).alias("several")).where("several")
+        cells = cells.join(several.select("cell"), "cell", "left_semi").checkpoint()
 
     wanted = size.join(cells.select("member").distinct(), "member", "left_semi").select("id").distinct().checkpoint()
-    sets = (rows_with_ids(docs, wanted, "id").mapInArrow(partial(_members, k=k, level=level),
-                                                         "member bigint, grams array<bigint>")
-            .dropDuplicates(["member"]).checkpoint())
+    sets = rows_with_ids(docs, wanted, "id").mapInArrow(
+        partial(_members, k=k, level=level), "member bigint, grams array<bigint>, outline array<int>").checkpoint()
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """(a, b, near, distance) of distinct member pairs (a < b)."""
-        a, b = (sets.select(F.col("member").alias(x), F.col("grams").alias(f"g{x}")) for x in "ab")
-        both = F.size(F.array_intersect("ga", "gb"))
-        return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-                .join(a, "a").join(b, "b")
-                .select("a", "b", both.alias("both"), (F.size("ga") + F.size("gb") - both).alias("all"))
+        """(a, b, near, distance) of distinct member pairs (a < b) that may be near.
+
+        Two sets differ by at least as much as the sizes of their classes do,
+        which rules out most pairs before whole sets are compared.
+        """
+        def beside(pairs: DataFrame, column: str) -> DataFrame:
+            """The pairs with both members' values; only these members' rows are shuffled."""
+            pairs = pairs.checkpoint()
+            ends = pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct().checkpoint()
+            held = rows_with_ids(sets, ends, "member")
+            for x in "ab":
+                pairs = pairs.join(held.select(F.col("member").alias(x), F.col(column).alias(f"of_{x}")), x)
+            return pairs
+
+        pairs = beside(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "outline")
+        add = lambda values: F.aggregate(values, F.lit(0), lambda s, x: s + x)
+        apart = add(F.zip_with("of_a", "of_b", lambda x, y: F.abs(x - y)))
+        pairs = pairs.where(apart * (den + num) <= (add("of_a") + add("of_b")) * (den - num)).select("a", "b")
+        both = F.size(F.array_intersect("of_a", "of_b"))
+        return (beside(pairs, "grams")
+                .select("a", "b", both.alias("both"), (F.size("of_a") + F.size("of_b") - both).alias("all"))
                 .select("a", "b", (F.col("both") * den >= F.col("all") * num).alias("near"),
                         (1 - F.col("both") / F.col("all")).alias("distance")))
 
