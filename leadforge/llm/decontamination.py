@@ -3,6 +3,11 @@
 An item that occurs with at most e edits, split into e + 1 pieces, has at
 least one piece without an edit.  So all documents are scanned for exact
 pieces only, and Myers' bit-parallel edit distance checks the places found.
+
+The pieces are the leaves of a tree: a part with budget k is two parts whose
+budgets add up to k - 1, so one of them keeps within its own.  A piece found is
+checked against its parent, that one's parent, and so on; most chance hits
+fail on the first, short check.
 """
 
 from __future__ import annotations
@@ -44,18 +49,29 @@ def edit_search(pattern: bytes, text: bytes) -> tuple[int, int]:
     return best, end
 
 
+def parts(a: int, b: int, budget: int, above: tuple = ()) -> Iterator[tuple[int, int, tuple]]:
+    """(start, end, enclosing parts from the smallest up) of each piece of the part a to b."""
+    if not budget:
+        yield a, b, above
+        return
+    left = (budget - 1) // 2
+    cut = a + (b - a) * (left + 1) // (budget + 1)
+    above = ((a, b, budget), *above)
+    yield from parts(a, cut, left, above)
+    yield from parts(cut, b, budget - 1 - left, above)
+
+
 class Pieces:
     """The pieces of a block of items, found by their first 8 bytes."""
 
     def __init__(self, items: list[tuple[int, bytes]], error_rate: float):
         self.items, self.budget = items, []
-        self.by_gram: dict[int, list[tuple[int, int, bytes]]] = defaultdict(list)
+        self.by_gram: dict[int, list[tuple[int, int, bytes, tuple]]] = defaultdict(list)
         for k, (_, text) in enumerate(items):
-            budget = min(int(len(text) * error_rate), len(text) // GRAM - 1)
+            budget = min(int(len(text) * error_rate), len(text) // (GRAM + 1) - 1)
             self.budget.append(budget)
-            cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
-            for a, b in zip(cuts, cuts[1:]):
-                self.by_gram[int.from_bytes(text[a:a + GRAM], "little")].append((k, a, text[a:b]))
+            for a, b, above in parts(0, len(text), budget):
+                self.by_gram[int.from_bytes(text[a:a + GRAM], "little")].append((k, a, text[a:b], above[:-1]))
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self._slot(np.array(list(self.by_gram), np.uint64))] = True
 
@@ -64,14 +80,17 @@ class Pieces:
         return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
     def hits(self, raw: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(position, item, where the item would begin) of each exact piece."""
+        """(position, item, where the item would begin) of each piece whose surroundings fit too."""
         if len(raw) < GRAM:
             return
+        text = raw.tobytes()
         grams = np.ndarray(len(raw) - GRAM + 1, "<u8", raw, strides=(1,))
         at = np.flatnonzero(self.seen[self._slot(grams)])
         for p, gram in zip(at.tolist(), grams[at].tolist()):
-            for k, offset, piece in self.by_gram.get(gram, ()):
-                if raw[p:p + len(piece)].tobytes() == piece:
+            for k, offset, piece, above in self.by_gram.get(gram, ()):
+                if text.startswith(piece, p) and all(
+                        edit_search(self.items[k][1][a:b], text[max(0, p - offset + a - n):p - offset + b + n])[0] <= n
+                        for a, b, n in above):
                     yield p, k, p - offset
 
 
@@ -110,7 +129,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     An item is found if some part of the text is within ``error_rate`` times
     its length in edits (UTF-8 bytes; A-Z count as a-z and all white space as
     a blank).  ``start`` and ``end`` are byte positions, the start to within
-    the edits.  Items under 16 bytes are too short to tell anything and, like
+    the edits.  Items under 18 bytes are too short to tell anything and, like
     null ones, match nothing; so do null and empty texts.  Repeated rows of
     either table each give their rows.  The benchmark is searched for in
     blocks of 20,000 items, each one pass over the documents.
@@ -118,7 +137,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     items = (benchmark.select(F.col(item_col).cast("bigint"), F.col(item_text_col))
-             .where(F.octet_length(item_text_col) >= 2 * GRAM))
+             .where(F.octet_length(item_text_col) >= 2 * (GRAM + 1)))
     fold = lambda t: FOLD[np.frombuffer(t.encode(), np.uint8)].tobytes()
     schema = "id bigint, item_id bigint, start bigint, end bigint, distance bigint"
     found, block = [], []
