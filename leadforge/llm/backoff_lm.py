@@ -2,14 +2,14 @@
 
 The model predicts a text as a word sequence, byte by byte: A-Z count as a-z,
 one blank stands between words, and a line feed ends the text.  N-grams of up
-to 8 bytes are counted over the whole training corpus.  Those with at least a
+to 7 bytes are counted over the whole training corpus.  Those with at least a
 ``1 / LIMIT`` share of all bytes become arcs, so there are at most LIMIT of
 each order whatever the corpus; the rest only leaves its probability to
 shorter contexts (Witten-Bell smoothing).  A context is a state; a byte without an arc takes the
 failure arc to the next shorter context, at the price of its backoff weight.
 
 Texts are scored in one left-to-right traversal, many stretches side by side:
-as a state depends on the last seven bytes only, a stretch starts with these.
+as a state depends on the last six bytes only, a stretch starts with these.
 """
 
 from __future__ import annotations
@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from .cells import buckets
 from .words import LOWER, hash_words, slices, text_bytes, word_spans
 
-ORDER = 8
+ORDER = 7
 LIMIT = 1 << 22
 NEW = 8                    # weight of a context's distinct followers against its count
 STRETCH = 256
 END = 10
 SYMBOL = np.where(LOWER == 0, 1, LOWER).astype(np.uint8)   # 0 means no history
-SLICE = 12 << 20
+SLICE = 6 << 20
 
 
 def stream(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,8 +58,8 @@ def low_bytes(n: int) -> np.uint64:
 
 def grams(text: np.ndarray) -> np.ndarray:
     """At each byte, it and up to ORDER - 1 before it, back to its text's beginning."""
-    wide = np.concatenate([np.full(ORDER - 1, END, np.uint8), text])
-    packed = np.ndarray(len(text), ">u8", wide, strides=(1,)).astype(np.uint64)
+    wide = np.concatenate([np.full(7, END, np.uint8), text])
+    packed = np.ndarray(len(text), ">u8", wide, strides=(1,)).astype(np.uint64) & low_bytes(ORDER)
     ends = np.append(-1, np.flatnonzero(text == END))
     for past in range(1, ORDER - 1):
         at = ends[ends + past < len(text)] + past
@@ -76,7 +76,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, n = np.unique(grams(stream(part.column("text"))[0]), return_counts=True)
             both, at = np.unique(np.concatenate([held[0], found]), return_inverse=True)
             held = (both, np.bincount(at, np.concatenate([held[1], n])).astype(np.int64))
-            if len(both) > 2_000_000:
+            if len(both) > 3_000_000:
                 yield row(held)
                 held = (both[:0], held[1][:0])
     yield row(held)
@@ -196,15 +196,16 @@ def train(docs: DataFrame, text_col: str = "text") -> Automaton:
     counted = (docs.select(F.col(text_col).alias("text")).mapInArrow(_count, "gram bigint, n bigint")
                .groupBy("gram").agg(F.sum("n").alias("n")).checkpoint())
     seen, tables = counted.agg(F.sum("n")).first()[0] or 0, []
-    for n in range(1, ORDER + 1):
-        whole = F.shiftrightunsigned("gram", 8 * (n - 1)) != 0        # has n bytes at least
-        last = F.col("gram").bitwiseAND(F.lit((1 << 8 * n) - 1 if n < 8 else -1))
-        rows = (counted.where(whole).groupBy(last.alias("gram")).agg(F.sum("n").alias("n"))
+    for n in range(ORDER, 0, -1):
+        if n < ORDER:                        # shorter grams are counted from the table of the longer
+            last = F.col("gram").bitwiseAND(F.lit(int(low_bytes(n))))
+            counted = counted.groupBy(last.alias("gram")).agg(F.sum("n").alias("n")).checkpoint()
+        rows = (counted.where(F.shiftrightunsigned("gram", 8 * (n - 1)) != 0)        # has n bytes
                 .where(F.col("n") >= (seen / LIMIT if n > 1 else 0)).toArrow())
         gram, count = (rows.column(c).to_numpy() for c in ("gram", "n"))
-        order = np.argsort(gram.view(np.uint64))
-        tables.append((gram.view(np.uint64)[order], count[order]))
-    return build(tables)
+        order = np.argsort(gram)
+        tables.append((gram[order].astype(np.uint64), count[order]))
+    return build(tables[::-1])
 
 
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -258,7 +259,7 @@ def _texts(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
     for k, part in _numbered(batches):
         hashes, token, text = _vocabulary(part)
         pairs, times = np.unique(token * len(part) + text, return_counts=True)
-        score = np.concatenate([model.value.score(*stream(p.column("text"))) for p in slices(part, limit=4 << 20)])
+        score = np.concatenate([model.value.score(*stream(p.column("text"))) for p in slices(part, limit=2 << 20)])
         held = {"n": len(hashes), "id": part.column("id"), "learn": part.column("learn"), "score": score,
                 "per_token": np.bincount(pairs // len(part)).astype(np.uint16), "times": times.astype(np.uint32),
                 "text": (pairs % len(part)).astype(np.uint16)}
