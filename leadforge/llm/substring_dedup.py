@@ -99,16 +99,16 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     found = shared(docs.mapInArrow(partial(_entries, bands=bands, count=buckets(docs)), PACKED),
-                   ["id", "start", "content"]).distinct().checkpoint()
+                   ["id", "start", "content"]).checkpoint()
 
     pivots = found.groupBy("cell").agg(F.min("content").alias("b"), F.max("content").alias("top")).where("b <> top")
     pairs = (found.join(pivots, "cell").where("content <> b").select(F.col("content").alias("a"), "b")
              .distinct().checkpoint())
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().checkpoint()
     holders = found.join(ends, "content", "left_semi").groupBy("content").agg(F.min("id").alias("id"))
-    sets = (rows_with_ids(docs, holders.select("id").distinct().checkpoint(), "id")
-            .mapInArrow(partial(_contents, bands=bands), "content bigint, grams array<bigint>")
-            .join(ends, "content", "left_semi").dropDuplicates(["content"]).checkpoint())
+    held = rows_with_ids(docs, holders.select("id").distinct().checkpoint(), "id").mapInArrow(
+        partial(_contents, bands=bands), "content bigint, grams array<bigint>")
+    sets = rows_with_ids(held, ends, "content").dropDuplicates(["content"]).checkpoint()
     a, b = (sets.select(F.col("content").alias(x), F.col("grams").alias(f"g{x}")) for x in "ab")
     links = (pairs.join(a, "a").join(b, "b")
              .where(F.size(F.array_intersect("ga", "gb")) >= similarity * F.size(F.array_union("ga", "gb")))
