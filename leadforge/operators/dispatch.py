@@ -32,7 +32,8 @@ def threshold_filter(df: DataFrame, p: float = 0.5, col: str = "probability",
 
 def ranked_leads(scored: DataFrame, p: float = 0.5) -> DataFrame:
     """All leads above ``p`` with an exact 1..n position (probability desc, id asc)."""
-    return with_position(threshold_filter(scored, p), by_score_then_id())
+    ranked = with_position(threshold_filter(scored, p), by_score_then_id())
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def top_leads(scored: DataFrame, k: int = 50, p: float = 0.5, name: str = "rank") -> DataFrame:

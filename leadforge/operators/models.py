@@ -27,7 +27,7 @@ SEED = 1000
 
 
 def stable_layout(df: DataFrame, key: str = "id", rows_per_partition: int = 250_000) -> DataFrame:
-    """Training rows range-partitioned and sorted on ``key``, one partition per
+    """Training rows hash-partitioned and sorted on ``key``, one partition per
     ``rows_per_partition`` rows, and cached.
 
     Row sampling inside tree fitting is seeded per partition, so a fixed
@@ -36,7 +36,7 @@ def stable_layout(df: DataFrame, key: str = "id", rows_per_partition: int = 250_
     """
     n = df.count()
     parts = max(1, -(-n // rows_per_partition))
-    return df.repartitionByRange(parts, key).sortWithinPartitions(key).cache()
+    return df.repartition(parts, key).sortWithinPartitions(key).cache()
 
 
 def assemble(df: DataFrame, features, out: str = "features") -> DataFrame:

@@ -61,75 +61,60 @@ def impute_missing(df: DataFrame, cols, strategy: str = "median") -> DataFrame:
     return df.withColumns({c: F.coalesce(clean[c], F.lit(fill[c]).cast("double")) for c in cols})
 
 
-def exact_percentiles(df: DataFrame, cols, probs, max_bracket: int = 200_000) -> dict:
+def exact_percentiles(df: DataFrame, cols, probs, accuracy: int = 10_000) -> dict:
     """Exact interpolated percentiles per column: ``{col: [q(p) for p in probs]}``.
 
     q(p) interpolates linearly between the values at 0-based ranks
     ``floor(p (n - 1))`` and ``ceil(p (n - 1))`` of the n non-NULL values.
-    No task ever holds a whole column: a quantile sketch brackets each target
-    rank, one counting pass checks that the bracket holds it, and only the
-    bracket's values (bounded by the sketch accuracy) are sorted.  A bracket
-    that fails the check falls back to exact distributed positions.
+    Every rank is found by narrowing: a sketch of the values still in question
+    proposes three, and a counting pass tells whether one of them holds the
+    rank or between which two it lies.  A pass leaves about one in
+    ``accuracy / 4`` values in question, frequent values are found at once,
+    and only counts reach the driver.
     """
     vals = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     counts = vals.agg(*[F.count(c).alias(c) for c in cols]).first()
-    accuracy = max(10_000, max(int(counts[c]) for c in cols) // max(1, max_bracket // 8))
-
-    def edges(c):
-        # Sketch rank error is n / accuracy; two extra ranks cover interpolation neighbours.
-        eps = 3.0 / accuracy + 2.0 / max(1, int(counts[c]))
-        return [(min(1.0, max(0.0, p - eps)), min(1.0, max(0.0, p + eps))) for p in probs]
-
-    grids = {c: sorted({e for pair in edges(c) for e in pair}) for c in cols}
-    sketch = vals.agg(*[F.percentile_approx(c, grids[c], accuracy).alias(c) for c in cols]).first()
-    brackets = {}
-    for c in cols:
-        qs = dict(zip(grids[c], sketch[c] or []))
-        for p, (lo, hi) in zip(probs, edges(c)):
-            brackets[(c, p)] = (qs.get(lo), qs.get(hi))
-    aggs = []
-    for k, ((c, p), (a, b)) in enumerate(brackets.items()):
-        if a is None:
-            continue
-        x = F.col(c)
-        aggs += [F.count_if(x < F.lit(a)).alias(f"below{k}"),
-                 F.count_if((x >= F.lit(a)) & (x <= F.lit(b))).alias(f"inside{k}")]
-    checked = vals.agg(*aggs).first() if aggs else None
-    plan = {}
-    for k, ((c, p), (a, b)) in enumerate(brackets.items()):
-        n = int(counts[c])
-        if n == 0:
-            continue
-        pos = p * (n - 1)
-        lo_i, hi_i = int(pos // 1), int(-(-pos // 1))
-        below, inside = int(checked[f"below{k}"]), int(checked[f"inside{k}"])
-        ok = below <= lo_i and below + inside > hi_i and inside <= max_bracket
-        plan[k] = (c, p, a, b, pos, lo_i, hi_i, below, ok)
-    # One pass gathers the values of every verified bracket.
-    tagged = [F.when((F.col(c) >= F.lit(a)) & (F.col(c) <= F.lit(b)),
-                     F.struct(F.lit(k).alias("k"), F.col(c).alias("v")))
-              for k, (c, p, a, b, pos, lo_i, hi_i, below, ok) in plan.items() if ok]
-    windows: dict[int, list] = {}
-    if tagged:
-        hits = vals.select(F.explode(F.filter(F.array(*tagged), lambda t: t.isNotNull())).alias("t"))
-        for r in hits.select("t.k", "t.v").collect():
-            windows.setdefault(r["k"], []).append(r["v"])
-    out = {c: [] for c in cols}
-    for k, ((c, p), _) in enumerate(brackets.items()):
-        if k not in plan:
-            out[c].append(None)
-            continue
-        _, _, _, _, pos, lo_i, hi_i, below, ok = plan[k]
-        if ok:
-            window = sorted(windows[k])
-            lo_v, hi_v = window[lo_i - below], window[hi_i - below]
-        else:
-            ranked = with_position(vals.filter(F.col(c).isNotNull()).select(
-                c, F.monotonically_increasing_id().alias("_k")), [F.col(c), F.col("_k")], "_r")
-            picked = {r["_r"]: r[c] for r in ranked.filter(F.col("_r").isin(lo_i + 1, hi_i + 1)).collect()}
-            lo_v, hi_v = picked[lo_i + 1], picked[hi_i + 1]
-        out[c].append(lo_v + (hi_v - lo_v) * (pos - lo_i))
-    return out
+    ranks = {(c, p): p * (counts[c] - 1) for c in cols for p in probs if counts[c]}
+    found: dict[tuple, float] = {}
+    # (column, rank) -> values between low and high, how many are below them, and how many there are
+    open_ranks = {(c, r): (None, None, 0, counts[c]) for (c, _), pos in ranks.items()
+                  for r in (int(pos // 1), int(-(-pos // 1)))}
+    while open_ranks:
+        keys, aggs = list(open_ranks), []
+        for i, (c, r) in enumerate(keys):
+            low, high, below, inside = open_ranks[c, r]
+            x, share = F.col(c), (r - below + 0.5) / inside
+            for bound, keep in ((low, x > F.lit(low)), (high, x < F.lit(high))):
+                x = x if bound is None else F.when(keep, x)
+            near = [min(1.0, max(0.0, share + d / accuracy)) for d in (-2, 0, 2)]
+            aggs.append(F.percentile_approx(x, near, accuracy).alias(f"q{i}"))
+        sketch, aggs = vals.agg(*aggs).first(), []
+        for i, (c, _) in enumerate(keys):
+            for j, v in enumerate(sketch[f"q{i}"]):
+                aggs += [F.count_if(F.col(c) < F.lit(v)).alias(f"b{i}_{j}"), F.count_if(F.col(c) <= F.lit(v)).alias(f"t{i}_{j}")]
+        checked = vals.agg(*aggs).first()
+        for i, (c, r) in enumerate(keys):
+            low, high, below, inside = open_ranks.pop((c, r))
+            above = below + inside
+            for j, v in enumerate(sketch[f"q{i}"]):
+                under, until = checked[f"b{i}_{j}"], checked[f"t{i}_{j}"]
+                if under <= r < until:
+                    found[c, r] = v
+                elif until <= r and until > below:
+                    low, below = v, until
+                elif under > r and under < above:
+                    high, above = v, under
+            if (c, r) not in found:
+                open_ranks[c, r] = (low, high, below, above - below)
+
+    def value(c, p):
+        if (c, p) not in ranks:
+            return None
+        pos = ranks[c, p]
+        low, high = found[c, int(pos // 1)], found[c, int(-(-pos // 1))]
+        return low + (high - low) * (pos - int(pos // 1))
+
+    return {c: [value(c, p) for p in probs] for c in cols}
 
 
 def clip_outliers(df: DataFrame, cols, lo: float = 0.01, hi: float = 0.99) -> DataFrame:

@@ -59,7 +59,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
-    pos = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + F.lit(1)).cast("int")
+    pos = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + F.lit(1)).cast("bigint")
     return (numbered.join(F.broadcast(offsets), "_part", "left")
             .withColumn(name, pos)
             .drop("_part", "_local", "_offset"))

@@ -103,7 +103,8 @@ REGION_GROUPS_SQL = (with_sql(PROFILE_SQL) + f"SELECT id, province, CASE WHEN {Y
 def feature_rows(inp: Inputs) -> DataFrame:
     """Profile with the 18 base features as DOUBLE (NULL / NaN -> 0), the
     operation total and tenure; every other profile column kept."""
-    feats = ev.account_event_features(inp.profile, inp.event_counts()).select("id", "operate_total")
+    feats = (inp.event_counts().groupBy(F.col("company_id").alias("id"))
+             .agg(F.sum("operate_num").alias("operate_total")))
     tenured = pr.with_tenure(inp.profile)
     filled = fill_missing(tenured, BASE_FEATURES)
     return (filled.join(feats, "id", "left")

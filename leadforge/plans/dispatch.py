@@ -131,7 +131,7 @@ def accepted_leads(spark: SparkSession, root: str) -> DataFrame:
     rows = (inp.profile.join(labelled, "id", "left_anti")
             .select("id", "name", "province", stand_in_score(F.col("id")).alias("probability")))
     kept = dp.threshold_filter(rows, 0.5, inclusive=True)
-    return dp.with_position(kept, dp.by_score_then_id(), "rank").select(
+    return dp.with_position(kept, dp.by_score_then_id(), "rank").withColumn("rank", F.col("rank").cast("int")).select(
         "rank", "id", "name", "province", "probability")
 
 

@@ -120,7 +120,6 @@ def stacked_model_holdout_quality(spark: SparkSession, root: str) -> DataFrame:
         training_tables(inp).filter(F.col("dataset") == "sample_old"), "id", 0, 0.2))
     train = md.stable_layout(pp.class_weights(old.filter(F.col("split") == "train")))
     test = md.stable_layout(old.filter(F.col("split") == "test"))
-    old.unpersist()
     gbt = md.fit_gbt(train, MODEL_FEATURES, **GBT_SETTINGS)
     encode = md.leaf_encoder(gbt, MODEL_FEATURES)
     lr = md.fit_stacked(train, encode, reg_param=0.01)
@@ -129,8 +128,8 @@ def stacked_model_holdout_quality(spark: SparkSession, root: str) -> DataFrame:
                          ("stacked", md.score_stacked(lr, encode, test, ("id", "label")))):
         q = md.quality(scored)
         rows.append((name, q["rows"], q["accuracy"], q["auc"], q["balanced_accuracy"]))
-    train.unpersist()
-    test.unpersist()
+    for df in (old, train, test):
+        df.unpersist()
     return spark.createDataFrame(rows, "model STRING, test_rows BIGINT, accuracy DOUBLE, auc DOUBLE, "
                                        "balanced_accuracy DOUBLE")
 
@@ -171,10 +170,10 @@ def _search(train: DataFrame, n_draws: int, folds: int, seed: int):
     lr_draws = md.draw_params(md.LOGISTIC_SPACE, n_draws, seed + 1)
     lr_res = md.cross_validate(folded, stacked, lr_draws, folds)
     best_lr = max(lr_res, key=lambda r: (r["accuracy"] or 0.0, -r["draw"]))["params"]
-    results = ([("trees", r["draw"], json.dumps(r["params"], sort_keys=True), r["accuracy"], r["auc"])
-                for r in tree_res]
-               + [("stacked", r["draw"], json.dumps(r["params"], sort_keys=True), r["accuracy"], r["auc"])
-                  for r in lr_res])
+    results = ([("trees", r["draw"], json.dumps(r["params"], sort_keys=True), r["accuracy"], r["auc"],
+                 r["params"] == best_tree) for r in tree_res]
+               + [("stacked", r["draw"], json.dumps(r["params"], sort_keys=True), r["accuracy"], r["auc"],
+                    r["params"] == best_lr) for r in lr_res])
     for tr_enc, te_enc in encoded.values():
         tr_enc.unpersist()
         te_enc.unpersist()
@@ -182,12 +181,13 @@ def _search(train: DataFrame, n_draws: int, folds: int, seed: int):
     return results, best_tree, best_lr, n
 
 
-SEARCH_SCHEMA = "model STRING, draw INT, params STRING, accuracy DOUBLE, auc DOUBLE"
+SEARCH_SCHEMA = "model STRING, draw INT, params STRING, accuracy DOUBLE, auc DOUBLE, chosen BOOLEAN"
 
 
 def propensity_search(spark: SparkSession, root: str, n_draws: int = 3, folds: int = 5,
                       seed: int = 0) -> DataFrame:
-    """Seeded random search with stratified folds: accuracy and AUC per draw."""
+    """Seeded random search with stratified folds: accuracy and AUC per
+    draw; ``chosen`` marks the settings that the final models use."""
     train = _old_training(Inputs(spark, root))
     results, _, _, _ = _search(train, n_draws, folds, seed)
     train.unpersist()
@@ -201,8 +201,8 @@ def propensity_call_list(spark: SparkSession, root: str, out: str | None = None,
 
     Writes ``call_list``, one call sheet folder per route (``sheets/route=...``,
     replacing the previous period's sheets), ``feature_importances`` and
-    ``search`` (cross-validated accuracy and AUC of every draw; the chosen
-    settings are the best-accuracy draws).  Returns the written list.
+    ``search`` (cross-validated accuracy and AUC of every draw; ``chosen``
+    marks the best-accuracy settings, which are used).  Returns the written list.
     """
     inp = Inputs(spark, root)
     folder = run_folder(spark, "propensity_call_list", out)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.io import run_folder
+from ..sources.tables import table_path
 from ..streaming import jobs
 from .common import PROFILE_SQL, Inputs, with_sql
 
@@ -14,7 +15,7 @@ def operator_log_stream_counts(spark: SparkSession, root: str, out: str | None =
     """Daily operation counts per account and type from the click log as a stream."""
     t = Inputs(spark, root).t
     folder = run_folder(spark, "operator_log_stream_counts", out)
-    return jobs.daily_operation_counts(spark, root, t.users, t.accounts, folder, glob="operator_log.parquet")
+    return jobs.daily_operation_counts(spark, table_path(root, "operator_log"), t.users, t.accounts, folder)
 
 
 OPERATOR_LOG_STREAM_COUNTS_SQL = (
@@ -29,7 +30,7 @@ def signup_stream_matches(spark: SparkSession, root: str, out: str | None = None
     """Sign-ups consumed as a stream, flagged against call lists and accounts."""
     inp = Inputs(spark, root)
     folder = run_folder(spark, "signup_stream_matches", out)
-    return jobs.signup_matches(spark, root, inp.t.sent_lists, inp.profile, folder, glob="member_signups.parquet")
+    return jobs.signup_matches(spark, table_path(root, "member_signups"), inp.t.sent_lists, inp.profile, folder)
 
 
 SIGNUP_STREAM_MATCHES_SQL = with_sql(PROFILE_SQL) + (
@@ -60,9 +61,9 @@ MEMBER_TABLE_UPSERT_SQL = (
 def late_click_records(spark: SparkSession, root: str, late_after_seconds: int = 3600) -> DataFrame:
     """Click-log records (one per log_id) that arrived more than an hour after
     they happened, with the delay in seconds."""
-    log = Inputs(spark, root).t.operator_log.dropDuplicates(["log_id"])
     delay = F.timestamp_diff("SECOND", F.col("created_at"), F.col("received_at"))
-    return log.filter(delay > late_after_seconds).select(
+    late = Inputs(spark, root).t.operator_log.filter(delay > late_after_seconds)   # copies are equal: filter first
+    return late.dropDuplicates(["log_id"]).select(
         "log_id", "user_id", "operator_type", "created_at", "received_at", delay.alias("delay_seconds"))
 
 

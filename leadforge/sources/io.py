@@ -28,6 +28,8 @@ def source_jdbc(spark: SparkSession, url: str, query: str, options: dict | None
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     if partition_column:
+        if lower is None or upper is None:
+            raise ValueError("a partitioned read needs the lower and upper bound of its column")
         reader = (reader.option("dbtable", f"({query}) q")
                   .option("partitionColumn", partition_column)
                   .option("lowerBound", str(lower)).option("upperBound", str(upper))
@@ -41,8 +43,9 @@ def source_csv(spark: SparkSession, path: str, schema: T.StructType, drop_index:
     """Header CSV with a declared schema; optionally drop a leading index column.
 
     Surrounding white space is kept: names that differ only by it are different names.
+    Quotes inside a value are doubled, as spreadsheets write them.
     """
-    df = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+    df = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return df.drop(df.columns[0]) if drop_index else df
 
@@ -57,14 +60,14 @@ def source_period_lists(spark: SparkSession, path: str, schema: T.StructType, lo
 def sink_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with header CSV, keeping surrounding white space
     (Spark's CSV writer trims it by default)."""
-    (df.write.mode("overwrite").option("header", True)
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def sink_by_route(df: DataFrame, path: str, route: str = "route", fmt: str = "csv") -> None:
     """One output folder per team (``route=<team>``), replacing the previous sheets."""
     (df.write.mode("overwrite").partitionBy(route).format(fmt)
-     .option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).save(path))
 
 

@@ -1,8 +1,8 @@
 """Declared schemas of the marketplace extracts and a lazy table reader.
 
-Every table is read with an explicit schema, so a drifted file fails loudly
-instead of silently changing column types, and Parquet column pruning and
-predicate pushdown apply to every scan.
+Every table is read with an explicit schema, so a file whose column types
+drifted fails instead of changing them (a missing column reads as NULL), and
+Parquet column pruning and predicate pushdown apply to every scan.
 """
 
 from __future__ import annotations

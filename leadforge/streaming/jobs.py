@@ -1,14 +1,13 @@
 """Structured Streaming and upsert jobs.
 
-* Click-log daily counts: the log is consumed as a stream; repeated
-  deliveries are dropped by ``log_id`` with bounded state (copies share their
-  arrival time, so a watermark on ``received_at`` retires them); each
-  micro-batch's counts are added into a keyed table as version ``batch_id``,
-  which makes a replayed batch idempotent.  A late record still counts in the
-  day of its ``created_at``.
-* Sign-up matching: sign-ups are consumed as a stream, de-duplicated on
-  (period, name) and joined to static call lists and accounts; the file sink
-  and the checkpoint give exactly-once output.
+* Click-log daily counts: each micro-batch drops the records whose ``log_id``
+  an earlier batch had, counts the rest per user and adds the counts into a
+  keyed table as version ``batch_id``, which makes a replayed batch
+  idempotent.  The ids seen are stored by day of ``created_at`` (copies share
+  it), so a batch reads only its own days, and a record counts in its day
+  however late it arrives.
+* Sign-up matching: each micro-batch's distinct sign-ups are joined to call
+  lists and accounts and upserted into a table keyed by (period, name).
 * Members and metric snapshots: keyed upserts that can be rerun in any order.
 """
 
@@ -23,50 +22,64 @@ from ..sources.keyed import KeyedTable
 from ..sources.tables import SCHEMAS
 
 
-def _stream(spark: SparkSession, folder: str, table: str, max_files: int | None,
-            glob: str | None) -> DataFrame:
-    """A file stream over ``folder`` (new files are new input); ``glob`` picks
-    the files of one table when the folder holds several."""
+def _stream(spark: SparkSession, path: str, table: str, max_files: int | None) -> DataFrame:
+    """A file stream over a table that is a folder of part files, or one file.
+
+    A single file can't be streamed by its own path, so its folder is, for
+    files of its name.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
-
-
-def daily_operation_counts(spark: SparkSession, log_folder: str, users: DataFrame, accounts: DataFrame,
-                           out: str, late_after_seconds: int = 3600, watermark: str = "1 day",
-                           max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", at.getName()).parquet(at.getParent().toString())
+
+
+def _unseen(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """The batch's records that no earlier batch had, one per ``log_id``; their
+    ids are stored under ``folder`` for later batches."""
+    spark = batch.sparkSession
+    new = batch.dropDuplicates(["log_id"]).withColumn("day", F.to_date("created_at"))
+    days = [r.day for r in new.select("day").distinct().collect()]
+    spark.createDataFrame([], "log_id BIGINT, day DATE").write.mode("ignore").parquet(f"{folder}/batch=-1")
+    seen = (spark.read.schema("log_id BIGINT, day DATE, batch BIGINT").parquet(folder)
+            .filter((F.col("batch") < batch_id) & F.col("day").isin(days)))
+    new = new.join(seen, "log_id", "left_anti").persist()
+    (new.select("log_id", "day").sortWithinPartitions("day")        # row groups of other days are skipped
+     .write.mode("overwrite").parquet(f"{folder}/batch={batch_id}"))
+    return new
+
+
+def daily_operation_counts(spark: SparkSession, log_path: str, users: DataFrame, accounts: DataFrame,
+                           out: str, late_after_seconds: int = 3600,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the click log as a stream and maintain per-day operation counts.
 
     Results go to ``out/counts`` (a keyed table on company_id, day,
     operator_type) and ``out/late/batch=<id>`` (records arriving more than
     ``late_after_seconds`` after ``created_at``); ``out/checkpoint`` holds
-    the stream's progress.  Runs until all available input is processed and
-    returns the current counts.
+    the stream's progress and ``out/seen`` the ids counted.  Runs until all
+    available input is processed and returns the current counts.
     """
     owners = account_owners(users, accounts)
     counts = KeyedTable(spark, f"{out}/counts", ["company_id", "day", "operator_type"], "sum",
                         values=["records"])
-    # Watermarks need a zoned timestamp; the naive arrival time is only used for ordering.
-    log = (_stream(spark, log_folder, "operator_log", max_files_per_trigger, glob)
-           .withColumn("_arrived", F.col("received_at").cast("timestamp"))
-           .withWatermark("_arrived", watermark)
-           .dropDuplicatesWithinWatermark(["log_id"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.filter(F.col("user_id").isNotNull() & F.col("operator_type").isin(DECLARED_TYPES))
-        inc = (valid.join(owners, "user_id", "inner")
-               .groupBy("company_id", F.to_date("created_at").alias("day"), "operator_type")
-               .agg(F.count(F.lit(1)).alias("records")))
-        counts.merge(inc, batch_id)
+        new = _unseen(batch, batch_id, f"{out}/seen")
+        valid = new.filter(F.col("user_id").isNotNull() & F.col("operator_type").isin(DECLARED_TYPES))
+        per_user = valid.groupBy("user_id", "day", "operator_type").agg(F.count(F.lit(1)).alias("records"))
+        counts.merge(per_user.join(owners, "user_id").groupBy("company_id", "day", "operator_type")
+                     .agg(F.sum("records").alias("records")), batch_id)
         delay = F.timestamp_diff("SECOND", F.col("created_at"), F.col("received_at"))
-        late = batch.filter(delay > late_after_seconds).select(
+        late = new.filter(delay > late_after_seconds).select(
             "log_id", "user_id", "operator_type", "created_at", "received_at", delay.alias("delay_seconds"))
         late.write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
+        new.unpersist()
 
-    query = (log.writeStream.foreachBatch(apply)
+    query = (_stream(spark, log_path, "operator_log", max_files_per_trigger).writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -76,10 +89,10 @@ def daily_operation_counts(spark: SparkSession, log_folder: str, users: DataFram
     return result.select("company_id", "day", "operator_type", F.col("records").cast("bigint"))
 
 
-def signup_matches(spark: SparkSession, signup_folder: str, sent: DataFrame, profile: DataFrame,
-                   out: str, max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+def signup_matches(spark: SparkSession, signup_path: str, sent: DataFrame, profile: DataFrame,
+                   out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume sign-ups as a stream and flag each (period, name) against the
-    call lists and the approved accounts; returns the sink's rows."""
+    call lists and the approved accounts; returns the matches so far."""
     sent_now = (sent.filter(F.col("name").isNotNull()).select("period", "name").distinct()
                 .withColumn("sent_now", F.lit(True)))
     shifted = sent.filter(F.col("name").isNotNull()).select("period", "name")
@@ -87,23 +100,23 @@ def signup_matches(spark: SparkSession, signup_folder: str, sent: DataFrame, pro
                    .unionByName(shifted.select((F.col("period") + 2).alias("period"), "name"))
                    .distinct().withColumn("sent_before", F.lit(True)))
     found = profile.select("name").distinct().withColumn("found", F.lit(True))
-    signups = (_stream(spark, signup_folder, "member_signups", max_files_per_trigger, glob)
-               .filter(F.col("name").isNotNull())
-               .select("period", "name")
-               .dropDuplicates(["period", "name"]))
-    flagged = (signups.join(sent_now, ["period", "name"], "left")
-               .join(sent_before, ["period", "name"], "left")
-               .join(found, "name", "left")
-               .select("period", "name",
-                       F.coalesce("sent_now", F.lit(False)).alias("sent_now"),
-                       F.coalesce("sent_before", F.lit(False)).alias("sent_before"),
-                       F.coalesce("found", F.lit(False)).alias("found")))
-    query = (flagged.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{out}/matches").option("checkpointLocation", f"{out}/checkpoint")
+    flags = ["sent_now", "sent_before", "found"]
+    matches = KeyedTable(spark, f"{out}/matches", ["period", "name"], "latest", order=flags)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        signups = batch.filter(F.col("name").isNotNull()).select("period", "name").distinct()
+        matches.merge(signups.join(sent_now, ["period", "name"], "left")
+                      .join(sent_before, ["period", "name"], "left").join(found, "name", "left")
+                      .select("period", "name", *[F.coalesce(c, F.lit(False)).alias(c) for c in flags]), batch_id)
+
+    query = (_stream(spark, signup_path, "member_signups", max_files_per_trigger).writeStream.foreachBatch(apply)
+             .option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema("period INT, name STRING, sent_now BOOLEAN, sent_before BOOLEAN, "
-                             "found BOOLEAN").parquet(f"{out}/matches")
+    result = matches.read()
+    if result is None:
+        return spark.createDataFrame([], "period INT, name STRING, sent_now BOOLEAN, sent_before BOOLEAN, found BOOLEAN")
+    return result.select("period", "name", *flags)
 
 
 class MemberTable:

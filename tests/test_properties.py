@@ -131,12 +131,12 @@ def _brute_percentile(values, p):
     return s[lo] + (s[hi] - s[lo]) * (pos - lo)
 
 
-@pytest.mark.parametrize("max_bracket", [1, 200_000])
-def test_exact_percentiles_match_brute_force(spark, data_dir, max_bracket):
+@pytest.mark.parametrize("accuracy", [20, 10_000])
+def test_exact_percentiles_match_brute_force(spark, data_dir, accuracy):
     prof = Inputs(spark, folder(data_dir, "odd")).profile
     cols = ["fund", "login", "contract_rate"]
     probs = [0.0, 0.01, 0.37, 0.5, 0.99, 1.0]
-    got = pp.exact_percentiles(prof, cols, probs, max_bracket=max_bracket)
+    got = pp.exact_percentiles(prof, cols, probs, accuracy=accuracy)
     rows = prof.select(*cols).collect()
     for c in cols:
         values = [float(r[c]) for r in rows if r[c] is not None]

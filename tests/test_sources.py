@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import folder
 from leadforge.sources import io
@@ -45,3 +47,17 @@ def test_period_folders_are_pruned_and_routes_split(spark, data_dir, scratch):
 def test_run_folder_is_fresh_each_time(spark):
     assert io.run_folder(spark, "job") != io.run_folder(spark, "job")
     assert io.run_folder(spark, "job", "/x/y/") == "/x/y"
+
+
+def test_csv_quotes_survive_and_match_the_csv_module(spark, scratch):
+    # Made-up company names with quotes and commas.
+    names = ['Acme "East" Ltd', 'a,b', '"', 'plain']
+    path = os.path.join(scratch, "names.csv")
+    with open(path, "w", newline="") as f:
+        csv.writer(f).writerows([["name", "city"], *[[n, "x"] for n in names]])
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("city", T.StringType())])
+    read = io.source_csv(spark, path, schema)
+    assert sorted(r.name for r in read.collect()) == sorted(names)
+    io.sink_csv(read, os.path.join(scratch, "out"))
+    again = io.source_csv(spark, os.path.join(scratch, "out"), schema)
+    assert sorted(r.name for r in again.collect()) == sorted(names)

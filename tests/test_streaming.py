@@ -46,6 +46,24 @@ def test_click_stream_survives_restart_and_batching(spark, data_dir, scratch):
     assert late.filter(F.col("delay_seconds") <= 3600).count() == 0
 
 
+def test_click_stream_counts_newest_first_deliveries(spark, data_dir, scratch):
+    root = folder(data_dir, "sf0.001")
+    log = read_table(spark, root, "operator_log")
+    pieces = _split_by_arrival(spark, log, "received_at", 4, os.path.join(scratch, "pieces"))
+    inbox = os.path.join(scratch, "operator_log.parquet")
+    os.makedirs(inbox)
+    users, accounts = read_table(spark, root, "users"), read_table(spark, root, "accounts")
+    for n, p in enumerate(reversed(pieces)):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(p, f), os.path.join(inbox, f"part-{n:03d}-{f}"))
+        if n % 2:                # a restart after every second file
+            got = jobs.daily_operation_counts(spark, inbox, users, accounts, os.path.join(scratch, "state"),
+                                              max_files_per_trigger=1)
+    expected = duck(root).execute(OPERATOR_LOG_STREAM_COUNTS_SQL).fetchall()
+    assert rows_of(got.collect()) == rows_of(expected)
+
+
 def test_keyed_table_replay_is_idempotent(spark, scratch):
     # Made-up keyed counts for the test.
     t = KeyedTable(spark, os.path.join(scratch, "t"), ["k"], "sum", values=["n"])
