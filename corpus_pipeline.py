@@ -17,8 +17,6 @@ from leadforge.llm.queries import tokenizer_model
 from leadforge.operators.ranking import ensure_checkpoint_dir
 from leadforge.sources.io import run_folder, write_table
 
-LEAST_SCORE = 0.3          # a language's mean probability, below which no language is recognised
-
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without a letter go."""
@@ -26,7 +24,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     if not net.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     named = docs.withColumnsRenamed({c: f"_{c}" for c in ("score", "lang_pred") if c in docs.columns})
-    found = language_id.identify(named, net).where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    found = language_id.identify(named, net).where(F.col("lang_pred") != language_id.UNKNOWN)
     return found.select(*[F.col(n).alias(c) for n, c in zip(named.columns, docs.columns)])
 
 
