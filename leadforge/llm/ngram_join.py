@@ -9,12 +9,18 @@ levels.
    within the allowed distance keeps all but a few of these n-grams, which is
    the window: the document is replicated to the regions of its first
    ``n - ceil(t * n) + 1`` n-grams, and any partner meets it in one of them.
+   A few n-grams more make the window wide: partners share several of those,
+   so members that share too few with all others leave.
 2. Inside a region distances are informative, so a document becomes its pivot
    and the exact distance of each member to it is computed.  Members within
    the threshold join its component.  Regions that still hold several
    components are joined again with other pivots, and what then remains is
    compared pair by pair where the triangle inequality allows a link.
 
+Each member carries the parities of its n-grams' counts in 256 classes.  Every
+n-gram that two sets don't share flips one of these bits, so sets whose bits
+differ too often are no pair, and the join of a region's members drops them.
+
 No region is gathered in one task: members and pivots meet in ordinary joins.
 Documents with equal n-gram sets count as one member.
 """
@@ -27,7 +33,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.ranking import ensure_checkpoint_dir
@@ -38,7 +44,7 @@ from .words import hash_words, shingles, slices
 SLOTS = 1 << 20        # size of each table of frequencies
 MEETINGS = 8           # regions in which two linked documents meet
 OUTLINE = 256          # classes whose sizes bound the difference of two sets
-PIVOT_ROUNDS = 3       # pivots per region before the remaining pairs are compared
+PIVOT_ROUNDS = 2       # pivots per region before the remaining pairs are compared
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -73,6 +79,7 @@ def _sets(column: pa.Array, k: int, level: np.ndarray) -> tuple[list[np.ndarray]
     """Each text's distinct n-grams, rarest first, and a key of the set (0: empty).
 
     An n-gram that is not frequent itself counts as rare as its words are.
+    Keys are even; the last bit is free for :func:`_regions`.
     """
     words = hash_words(column)
     grams, first = shingles(words, k)
@@ -85,29 +92,41 @@ def _sets(column: pa.Array, k: int, level: np.ndarray) -> tuple[list[np.ndarray]
     ranked = (rank << np.uint64(58)) | (grams >> np.uint64(6))
     sets = [np.unique(ranked[a:b]) for a, b in zip(first[:-1], first[1:])]
     keys = b"".join(hashlib.blake2b(s.tobytes(), digest_size=8).digest() if len(s) else b"\0" * 8 for s in sets)
-    return sets, np.frombuffer(keys, np.int64)
+    return sets, np.frombuffer(keys, np.int64) & -2
+
+
+def class_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams of each set fall into each of OUTLINE classes."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    flat = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+    return np.bincount(row * OUTLINE + (flat & np.uint64(OUTLINE - 1)).astype(np.int64), minlength=len(sets) * OUTLINE)
 
 
 def _describe(batches: Iterator[pa.RecordBatch], k: int, level) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             sets, keys = _sets(part.column("text"), k, level.value)
+            bits = np.packbits((class_sizes(sets) & 1).astype(np.uint8)).view(np.int64)
+            at = np.arange(len(sets) + 1, dtype=np.int32) * (OUTLINE // 64)
             yield pa.record_batch({"id": part.column("id"), "n": pa.array([len(s) for s in sets], pa.int64()),
-                                   "member": pa.array(keys, mask=keys == 0)})
+                                   "member": pa.array(keys, mask=keys == 0),
+                                   "parity": pa.ListArray.from_arrays(pa.array(at), pa.array(bits))})
 
 
 def _regions(batches: Iterator[pa.RecordBatch], k: int, level, num: int, den: int,
              count: int) -> Iterator[pa.RecordBatch]:
-    """Each distinct set of a slice in the regions of its window."""
+    """Each distinct set of a slice in the regions of its wide window; its key is odd in those of its window."""
     for batch in batches:
         for part in slices(batch):
             sets, keys = _sets(part.column("text"), k, level.value)
             _, once = np.unique(keys, return_index=True)
             once = [i for i in once if keys[i]]
-            window = [sets[i][:len(sets[i]) - -(-num * len(sets[i]) // den) + MEETINGS] for i in once]
+            narrow = [len(sets[i]) - -(-num * len(sets[i]) // den) + 1 for i in once]
+            wide = [sets[i][:n + MEETINGS - 1] for i, n in zip(once, narrow)]
             if once:
-                member = np.repeat(keys[once], [len(w) for w in window])
-                yield from pack(np.concatenate(window), [member.view(np.uint64)], count)
+                member = np.repeat(keys[once], [len(w) for w in wide])
+                member |= np.concatenate([np.arange(len(w)) < n for w, n in zip(wide, narrow)])
+                yield from pack(np.concatenate(wide), [member.view(np.uint64)], count)
 
 
 def _members(batches: Iterator[pa.RecordBatch], k: int, level) -> Iterator[pa.RecordBatch]:
@@ -116,12 +135,10 @@ def _members(batches: Iterator[pa.RecordBatch], k: int, level) -> Iterator[pa.Re
             sets, keys = _sets(part.column("text"), k, level.value)
             at = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             grams = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
-            row = np.repeat(np.arange(len(sets)), np.diff(at))
-            outline = np.bincount(row * OUTLINE + (grams & (OUTLINE - 1)), minlength=len(sets) * OUTLINE)
             cuts = np.arange(len(sets) + 1, dtype=np.int32) * OUTLINE
             yield pa.record_batch({"member": pa.array(keys),
                                    "grams": pa.ListArray.from_arrays(pa.array(at), pa.array(grams)),
-                                   "outline": pa.ListArray.from_arrays(pa.array(cuts), pa.array(outline.astype(np.int32)))})
+                                   "outline": pa.ListArray.from_arrays(pa.array(cuts), pa.array(class_sizes(sets).astype(np.int32)))})
 
 
 def rows_with_ids(df: DataFrame, ids: DataFrame, key: str, small: int = 4_000_000) -> DataFrame:
@@ -133,6 +150,12 @@ def rows_with_ids(df: DataFrame, ids: DataFrame, key: str, small: int = 4_000_00
     return df.join(F.broadcast(ids) if ids.count() <= small else ids, key, "left_semi")
 
 
+def in_company(cells: DataFrame) -> DataFrame:
+    """The rows of regions that have several members."""
+    several = cells.groupBy("cell").agg((F.min("member") < F.max("member")).alias("several")).where("several")
+    return cells.join(several.select("cell"), "cell", "left_semi")
+
+
 def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 3,
                      num: int = 9, den: int = 10) -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``.
@@ -149,17 +172,20 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     level = spark.sparkContext.broadcast(rarity_order(docs, k))
-    rows = docs.mapInArrow(partial(_describe, k=k, level=level), "id bigint, n bigint, member bigint").checkpoint()
+    rows = docs.mapInArrow(partial(_describe, k=k, level=level), "id bigint, n bigint, member bigint, parity array<bigint>").checkpoint()
     cells = shared(docs.select("text").mapInArrow(
         partial(_regions, k=k, level=level, num=num, den=den, count=buckets(docs)), PACKED), ["member"])
-    size = rows.where("member is not null").groupBy("member").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-    cells = cells.distinct().join(size.select("member", "n"), "member").checkpoint()
+    size = rows.where("member is not null").groupBy("member").agg(F.min("id").alias("id"), F.first("n").alias("n"),
+                                                                     F.first("parity").alias("parity"))
+    cells = (cells.distinct().select("cell", F.col("member").bitwiseAND(F.lit(-2)).alias("member"),
+                                     (F.col("member") % 2 != 0).alias("narrow"))
+             .join(size.select("member", "n"), "member").checkpoint())
     for _ in range(2):
         met = (cells.groupBy("member").agg(F.count("*").alias("cells"), F.first("n").alias("n"))
                .where(F.col("cells") >= F.least(F.lit(MEETINGS), F.ceil(F.col("n") * num / den))))
         cells = cells.join(met.select("member"), "member", "left_semi")
-        several = cells.groupBy("cell").agg((F.min("member") < F.max("member")).alias("several")).where("several")
-        cells = cells.join(several.select("cell"), "cell", "left_semi").checkpoint()
+        cells = in_company(cells).checkpoint()
+    cells = in_company(cells.where("narrow").drop("narrow")).join(size.select("member", "parity"), "member").checkpoint()
 
     wanted = size.join(cells.select("member").distinct(), "member", "left_semi").select("id").distinct().checkpoint()
     sets = rows_with_ids(docs, wanted, "id").mapInArrow(
@@ -190,24 +216,28 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 .select("a", "b", (F.col("both") * den >= F.col("all") * num).alias("near"),
                         (1 - F.col("both") / F.col("all")).alias("distance")))
 
-    fits = lambda x, y: (F.col(x) * den >= F.col(y) * num) & (F.col(y) * den >= F.col(x) * num)
+    def fits(x: str, y: str) -> Column:
+        """Whether two members may be near, by the columns n and parity named with these patterns."""
+        n, m = F.col(x.format("n")), F.col(y.format("n"))
+        flips = [F.bit_count(F.col(x.format("parity"))[i].bitwiseXOR(F.col(y.format("parity"))[i])) for i in range(OUTLINE // 64)]
+        return (n * den >= m * num) & (m * den >= n * num) & (sum(flips) * (den + num) <= (n + m) * (den - num))
+
     links, open_cells, component = None, cells.withColumn("component", F.col("member")), None
     for turn in range(PIVOT_ROUNDS):
         pivots = open_cells.groupBy("cell").agg(
-            F.min(F.struct(F.xxhash64("member", F.lit(turn)).alias("h"), "member", "n", "component")).alias("p"),
+            F.min(F.struct(F.xxhash64("member", F.lit(turn)).alias("h"), "member", "n", "component", "parity")).alias("p"),
             F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        met = open_cells.join(pivots, "cell").withColumns({"a": F.col("member"), "b": F.col("p.member"),
-                                                           "m": F.col("p.n")})
-        tried = similar(met.where(F.col("component") != F.col("p.component")).where(fits("n", "m"))
+        met = open_cells.join(pivots, "cell").withColumns({"a": F.col("member"), "b": F.col("p.member")})
+        tried = similar(met.where(F.col("component") != F.col("p.component")).where(fits("{}", "p.{}"))
                         .select("a", "b")).checkpoint()
         near = tried.where("near").select("a", "b")
         links = near if links is None else links.unionByName(near)
         component = components(links).checkpoint()
         if turn == 0:          # distances to the first pivot, for the triangle inequality
             known = tried.select("a", "b", "distance")
-            met = (met.select("cell", "member", "n", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            met = (met.select("cell", "member", "n", "parity", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                    .join(known, ["a", "b"], "left")
-                   .select("cell", "member", "n", F.when(F.col("a") == F.col("b"), 0.0)
+                   .select("cell", "member", "n", "parity", F.when(F.col("a") == F.col("b"), 0.0)
                            .otherwise(F.col("distance")).alias("distance")))
             open_cells = met
         open_cells = (open_cells.drop("component")
@@ -215,10 +245,10 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                       .withColumn("component", F.coalesce("component", "member")).checkpoint())
     left = open_cells.join(open_cells.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                            .where("low <> high").select("cell"), "cell", "left_semi")
-    x, y = (left.select("cell", *[F.col(c).alias(f"{c}_{s}") for c in ("member", "n", "distance", "component")])
+    x, y = (left.select("cell", *[F.col(c).alias(f"{c}_{s}") for c in ("member", "n", "parity", "distance", "component")])
             for s in "xy")
     window = F.coalesce(F.abs(F.col("distance_x") - F.col("distance_y")) <= 1 - num / den + 1e-9, F.lit(True))
-    rest = (x.join(y, "cell").where("component_x < component_y").where(fits("n_x", "n_y") & window)
+    rest = (x.join(y, "cell").where("component_x < component_y").where(fits("{}_x", "{}_y") & window)
             .select(F.col("member_x").alias("a"), F.col("member_y").alias("b")))
     component = components(links.unionByName(similar(rest).where("near").select("a", "b")))
 
