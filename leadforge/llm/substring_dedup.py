@@ -56,7 +56,8 @@ def paragraphs(column: pa.Array, bands: int) -> Iterator[tuple[np.ndarray, ...]]
     row = np.repeat(np.arange(len(column)), np.diff(first))
     left = np.arange(len(grams)) - first[row]
     right = first[row + 1] - np.arange(len(grams))
-    total = np.concatenate([[0], np.cumsum(mix(grams + _STEP), dtype=np.uint64)]).astype(np.uint64)
+    total = np.zeros(len(grams) + 1, np.uint64)
+    np.cumsum(mix(grams + _STEP), out=total[1:])
     for band in range(bands):
         values = mix(grams ^ np.uint64(0x51ED27 * (band + 1)))
         at = _smallest(values, right >= 2 * HALF)

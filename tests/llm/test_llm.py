@@ -102,6 +102,12 @@ def test_repeated_passages_leave_all_texts_but_one(spark):
     assert all(after[i] == t for i, t in enumerate(texts) if i not in flagged) and passage in after[len(ODD)]
 
 
+def test_paragraphs_do_not_depend_on_the_texts_beside_them():
+    column = pa.array([" ".join(prose(s, 200)) for s in range(300, 306)])
+    contents = lambda texts: {x for band in substring_dedup.paragraphs(texts, 2) for x in band[3].tolist()}
+    assert contents(column) == set().union(*(contents(column.slice(i, 1)) for i in range(len(column))))
+
+
 def test_edit_search_is_the_least_edit_distance():
     rng = random.Random(4)
     for _ in range(60):
