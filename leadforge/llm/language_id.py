@@ -137,9 +137,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = (rows.mapInArrow(partial(_labelled_windows, per_text=per_text), "lang string, window binary")
-              .withColumns({"order": F.xxhash64("window"), "part": F.hash("window") % 64}))
-    for group in (["lang", "part"], ["lang"]):       # the first windows of each part hold those of the language
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy("order", "window"))
+              .withColumn("order", F.xxhash64("window")))
+    for parts in (64, 8, 1):                 # the first windows of the parts hold those of the whole language
+        rank = F.row_number().over(Window.partitionBy("lang", F.hash("window") % parts).orderBy("order", "window"))
         sample = sample.withColumn("rank", rank).where(F.col("rank") <= per_language)
     sample = sample.select("lang", "window", "rank").orderBy("lang", "rank").toPandas()
     languages = sorted(set(sample["lang"]))
