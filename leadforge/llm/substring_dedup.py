@@ -35,7 +35,7 @@ PARAGRAPH = 2 * HALF + SHINGLE - 1         # words
 
 
 def _smallest(values: np.ndarray, inside: np.ndarray) -> np.ndarray:
-    """Positions that are the minimum of a window of 2 * HALF values inside one text."""
+    """Positions that are the minimum, the last on ties, of a window of 2 * HALF values inside one text."""
     width = 2 * HALF
     if len(values) < width:
         return np.zeros(0, np.int64)
@@ -44,9 +44,11 @@ def _smallest(values: np.ndarray, inside: np.ndarray) -> np.ndarray:
         low, reach = np.minimum(low[:len(low) - reach], low[reach:]), reach * 2
     rest = width - reach
     low = np.minimum(low[:len(low) - rest], low[rest:]) if rest else low
-    new = inside[:len(low)] & np.concatenate([[True], (low[1:] != low[:-1]) | ~inside[:len(low) - 1]])
-    at = np.flatnonzero(new)
-    found = [a + values[a[:, None] + np.arange(width)].argmin(1) for a in np.array_split(at, 1 + len(at) // 50_000)]
+    moved = values[width - 1:] == low            # the value that enters is the smallest, or equals it
+    moved[1:] |= (low[1:] != low[:-1]) | ~inside[:len(low) - 1]
+    moved[0] = True
+    at = np.flatnonzero(inside[:len(low)] & moved) + width - 1
+    found = [a - values[a[:, None] - np.arange(width)].argmin(1) for a in np.array_split(at, 1 + len(at) // 50_000)]
     return np.unique(np.concatenate(found))
 
 

@@ -102,6 +102,16 @@ def test_repeated_passages_leave_all_texts_but_one(spark):
     assert all(after[i] == t for i, t in enumerate(texts) if i not in flagged) and passage in after[len(ODD)]
 
 
+@pytest.mark.parametrize("unit", [1, 4, 9, 21])
+def test_shared_runs_of_one_repeated_line_have_common_paragraphs(unit):
+    run = (prose(7, unit) * 200)[:200]
+    for length in (50, 200):
+        texts = [" ".join(prose(s, 40) + run[:length] + prose(s + 1, 40)) for s in (300, 310)] + [" ".join(run[:length])]
+        for band in range(2):
+            held = [set(list(substring_dedup.paragraphs(pa.array([t]), 2))[band][3].tolist()) for t in texts]
+            assert set.intersection(*held)
+
+
 def test_paragraphs_do_not_depend_on_the_texts_beside_them():
     column = pa.array([" ".join(prose(s, 200)) for s in range(300, 306)])
     contents = lambda texts: {x for band in substring_dedup.paragraphs(texts, 2) for x in band[3].tolist()}
