@@ -7,16 +7,19 @@ that two documents share holds a whole common paragraph in every band; further
 bands raise the recall of edited copies (a pair of similarity s collides in
 one of b bands with probability 1 - (1 - s) ** b at least).
 
-Colliding paragraphs with equal words are copies.  Others are compared with
-their band's first content by exact Jaccard similarity.  Components of the
-similar contents are the clusters; a cluster's passage stays in the document
-with the smallest id and is removed from all others.
+Colliding paragraphs with equal words are copies.  Others are similar by the
+exact Jaccard similarity of their shingles, each counted as often as it
+occurs.  As all have 22, a pair of similarity 0.8 shares 20 of them, so it is
+found by equal hashes of 20 shingles, and no two contents are ever compared.
+Components of the similar contents are the clusters; a cluster's passage stays
+in the document with the smallest id and is removed from all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -77,17 +80,54 @@ def _entries(batches: Iterator[pa.RecordBatch], bands: int, count: int) -> Itera
             yield from pack(key, [ids[row].astype(np.int64).view(np.uint64), start, content], count)
 
 
-def _contents(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
-    """(content, grams): the shingle set of each paragraph."""
+def _repetitive(words: np.ndarray) -> np.ndarray:
+    """Rows that repeat four words in a row, or two at a distance of one or two words."""
+    grams = np.zeros((len(words), PARAGRAPH - 3), np.uint64)
+    for j in range(4):
+        grams = grams * _STEP + words[:, j:PARAGRAPH - 3 + j]
+    grams.sort(axis=1)
+    found = (grams[:, 1:] == grams[:, :-1]).any(1)
+    for apart in (1, 2):
+        same = words[:, apart:] == words[:, :-apart]
+        found |= (same[:, 1:] & same[:, :-1]).any(1)
+    return found
+
+
+def common_parts(words: np.ndarray, grams: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, hashes): paragraphs around one shingle are similar if and only if they have a hash in common.
+
+    Each hash stands for the shingles without as many as a similar paragraph
+    may lack.  If these are two at most, only the outer ones can differ, save
+    in paragraphs that repeat words.
+    """
+    size = 2 * HALF
+    lacking = int(size * (1 - similarity) / (1 + similarity) + 1e-9)
+    every = np.array(list(combinations(range(size), lacking)), np.int64).reshape(-1, lacking)
+    outer = np.array([[*range(k), *range(size - lacking + k, size)] for k in range(lacking + 1)], np.int64)
+    some = _repetitive(words) if lacking <= 2 else np.ones(len(words), bool)
+    values = mix(grams + _STEP)
+    for rows, without in ((np.flatnonzero(~some), outer), (np.flatnonzero(some), every)):
+        for part in np.array_split(rows, 1 + len(rows) * len(without) // (1 << 20)):
+            held = np.repeat((values[part].sum(1) + mix(values[part][:, HALF]))[:, None], len(without), 1)
+            for column in without.T:
+                held -= values[part][:, column]
+            yield part, held
+
+
+def _contents(batches: Iterator[pa.RecordBatch], bands: int, similarity: float) -> Iterator[pa.RecordBatch]:
+    """(content, parts): the hashes by which each paragraph meets similar ones."""
     for batch in batches:
         for part in slices(batch, limit=1 << 20):
-            grams, first = shingles(hash_words(part.column("text")), SHINGLE)
+            words = hash_words(part.column("text"))
+            grams, first = shingles(words, SHINGLE)
             _, row, start, content = (np.concatenate(x) for x in zip(*paragraphs(part.column("text"), bands)))
             content, once = np.unique(content, return_index=True)
-            sets = grams[(first[row[once]] + start[once])[:, None] + np.arange(2 * HALF)]
-            at = np.arange(len(content) + 1, dtype=np.int32) * 2 * HALF
-            yield pa.record_batch({"content": pa.array(content.view(np.int64)), "grams": pa.ListArray.from_arrays(
-                pa.array(at), pa.array(sets.reshape(-1).view(np.int64)))})
+            row, start = row[once], start[once]
+            wide = words.hashes[(words.first[row] + start)[:, None] + np.arange(PARAGRAPH)]
+            for rows, parts in common_parts(wide, grams[(first[row] + start)[:, None] + np.arange(2 * HALF)], similarity):
+                at = np.arange(len(rows) + 1, dtype=np.int32) * parts.shape[1]
+                yield pa.record_batch({"content": pa.array(content[rows].view(np.int64)), "parts": pa.ListArray.from_arrays(
+                    pa.array(at), pa.array(parts.reshape(-1).view(np.int64)))})
 
 
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bands: int = 2,
@@ -104,18 +144,15 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = shared(docs.mapInArrow(partial(_entries, bands=bands, count=buckets(docs)), PACKED),
                    ["id", "start", "content"]).checkpoint()
 
-    pivots = found.groupBy("cell").agg(F.min("content").alias("b"), F.max("content").alias("top")).where("b <> top")
-    pairs = (found.join(pivots, "cell").where("content <> b").select(F.col("content").alias("a"), "b")
-             .distinct().checkpoint())
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().checkpoint()
+    several = found.groupBy("cell").agg((F.min("content") < F.max("content")).alias("several")).where("several")
+    ends = found.join(several, "cell", "left_semi").select("content").distinct().checkpoint()
     holders = found.join(ends, "content", "left_semi").groupBy("content").agg(F.min("id").alias("id"))
     held = rows_with_ids(docs, holders.select("id").distinct().checkpoint(), "id").mapInArrow(
-        partial(_contents, bands=bands), "content bigint, grams array<bigint>")
-    sets = rows_with_ids(held, ends, "content").dropDuplicates(["content"]).checkpoint()
-    a, b = (sets.select(F.col("content").alias(x), F.col("grams").alias(f"g{x}")) for x in "ab")
-    links = (pairs.join(a, "a").join(b, "b")
-             .where(F.size(F.array_intersect("ga", "gb")) >= similarity * F.size(F.array_union("ga", "gb")))
-             .select("a", "b"))
+        partial(_contents, bands=bands, similarity=similarity), "content bigint, parts array<bigint>")
+    parts = (rows_with_ids(held, ends, "content").dropDuplicates(["content"])
+             .select("content", F.explode(F.array_distinct("parts")).alias("part")).checkpoint())
+    lowest = parts.groupBy("part").agg(F.min("content").alias("b"), F.max("content").alias("top")).where("b <> top")
+    links = parts.join(lowest, "part").where("content <> b").select(F.col("content").alias("a"), "b")
     cluster = components(links)
 
     spots = (found.select("id", "start", "content").distinct()

@@ -112,6 +112,37 @@ def test_shared_runs_of_one_repeated_line_have_common_paragraphs(unit):
             assert set.intersection(*held)
 
 
+def test_common_parts_are_those_of_similar_paragraphs():
+    rng, rows = random.Random(3), []
+    for _ in range(150):
+        unit = [rng.randrange(30) for _ in range(rng.choice([1, 2, 3, 9, 26]))]
+        base = [rng.randrange(30) for _ in range(rng.randrange(9))] + unit * 30
+        rows += [base[:26], base[:25] + [31], base[1:27], [31, 32] + base[2:26], base[:12] + [31] + base[13:26],
+                 base[:10] + base[11:27]]
+    hashes = np.array(rows, np.uint64)
+    values, shingles = {}, [[tuple(r[i:i + 5]) for i in range(22)] for r in rows]
+    grams = np.array([[values.setdefault(g, len(values)) for g in s] for s in shingles], np.uint64)
+    held = {i: set(h.tolist()) for at, part in substring_dedup.common_parts(hashes, grams, 0.8) for i, h in zip(at, part)}
+    for i in range(len(rows)):
+        for j in range(i // 6 * 6, i):
+            both = (Counter(shingles[i]) & Counter(shingles[j])).total()
+            assert bool(held[i] & held[j]) == (both >= 0.8 * (44 - both) and shingles[i][11] == shingles[j][11])
+
+
+def test_edited_copies_meet_among_unlike_paragraphs(spark):
+    """Many contexts of one frequent phrase; each pair of texts differs in an outer word only."""
+    grams = lambda text: list(substring_dedup.paragraphs(pa.array([text]), 1))[0]
+    phrase = min((prose(s, 5) for s in range(400, 3400)), key=lambda w: int(substring_dedup.mix(
+        substring_dedup.shingles(substring_dedup.hash_words(pa.array([" ".join(w)])), 5)[0] ^ np.uint64(0x51ED27))[0]))
+    texts = []
+    for s in range(20):
+        body = prose(500 + s, 11) + phrase + prose(600 + s, 9)
+        texts += [" ".join(body + [f"end{s}{x}"]) for x in "ab"]
+    assert all(len(grams(t)[0]) == 1 for t in texts)
+    found = substring_dedup.repeated_paragraphs(table(spark, texts), bands=1).collect()
+    assert {(r.doc_id, r.original_id) for r in found} == {(i, i // 2 * 2) for i in range(40)}
+
+
 def test_paragraphs_do_not_depend_on_the_texts_beside_them():
     column = pa.array([" ".join(prose(s, 200)) for s in range(300, 306)])
     contents = lambda texts: {x for band in substring_dedup.paragraphs(texts, 2) for x in band[3].tolist()}
