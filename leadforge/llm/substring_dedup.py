@@ -12,7 +12,9 @@ exact Jaccard similarity of their shingles, each counted as often as it
 occurs.  As all have 22, a pair of similarity 0.8 shares 20 of them, so it is
 found by equal hashes of 20 shingles, and no two contents are ever compared.
 Components of the similar contents are the clusters; a cluster's passage stays
-in the document with the smallest id and is removed from all others.
+in the document with the smallest id and is removed from all others, with the
+words around it for as long as they agree with that document's.  Common words
+further than REACH from a paragraph are in another common paragraph.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.ranking import ensure_checkpoint_dir
@@ -35,6 +37,7 @@ from .words import _STEP, hash_words, mix, shingles, slices, text_bytes, word_sp
 SHINGLE = 5
 HALF = 11                                  # shingles before and after the smallest
 PARAGRAPH = 2 * HALF + SHINGLE - 1         # words
+REACH = 2 * HALF                           # words
 
 
 def _smallest(values: np.ndarray, inside: np.ndarray) -> np.ndarray:
@@ -130,17 +133,9 @@ def _contents(batches: Iterator[pa.RecordBatch], bands: int, similarity: float)
                     pa.array(at), pa.array(parts.reshape(-1).view(np.int64)))})
 
 
-def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bands: int = 2,
-                        similarity: float = 0.8) -> DataFrame:
-    """(id, start, original_id): paragraphs whose passage another document has too.
-
-    ``start`` is the paragraph's first word (from 0); ``original_id`` is the
-    document that keeps the passage, its own id included.  Repetition inside
-    one document doesn't count.  Rows with a null id or without text have no
-    paragraphs.  ``id_col`` must be an integer column.
-    """
+def _clustered(docs: DataFrame, bands: int = 2, similarity: float = 0.8) -> DataFrame:
+    """(id, start, component, original_id) of the paragraphs that several documents have."""
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     found = shared(docs.mapInArrow(partial(_entries, bands=bands, count=buckets(docs)), PACKED),
                    ["id", "start", "content"]).checkpoint()
 
@@ -160,11 +155,89 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
              .withColumn("component", F.coalesce("component", "content")))
     originals = (spots.groupBy("component").agg(F.min("id").alias("original_id"), F.max("id").alias("last"))
                  .where("original_id <> last").drop("last"))
-    return (spots.join(originals, "component").select(F.col("id").alias(id_col), "start", "original_id").distinct())
+    return spots.join(originals, "component").select("id", "start", "component", "original_id").distinct()
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+
+
+def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """(id, start, original_id): paragraphs whose passage another document has too.
+
+    ``start`` is the paragraph's first word (from 0); ``original_id`` is the
+    document that keeps the passage, its own id included.  Repetition inside
+    one document doesn't count.  Rows with a null id or without text have no
+    paragraphs.  ``id_col`` must be an integer column.  Options are ``bands``
+    (2) and the least ``similarity`` (0.8) of copies.
+    """
+    return (_clustered(_texts(docs, id_col, text_col), **options)
+            .select(F.col("id").alias(id_col), "start", "original_id").distinct())
+
+
+def _around(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The REACH words before and after each paragraph, nearest first, as 32-bit hashes; 0 outside low to high."""
+    step = np.arange(REACH)
+    short = np.append((hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.uint32(0))
+    before, after = start[:, None] - 1 - step, start[:, None] + PARAGRAPH + step
+    return short[np.where(before >= low[:, None], before, -1)], short[np.where(after < high[:, None], after, -1)]
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(component, before, after) for the places of each text."""
+    for batch in batches:
+        for part in slices(batch):
+            words, places = hash_words(part.column("text")), part.column("places")
+            row = np.repeat(np.arange(len(part)), places.value_lengths().to_numpy())
+            start, component = places.flatten().flatten()
+            around = _around(words.hashes, words.first[row], words.first[row + 1], words.first[row] + start.to_numpy())
+            yield pa.record_batch({"component": component} | {
+                name: pa.array([x.tobytes() for x in side], pa.binary()) for name, side in zip(("before", "after"), around)})
+
+
+def _beside(docs: DataFrame, marks: DataFrame, on) -> DataFrame:
+    """All of ``docs`` with their marks; few marks are broadcast, so the texts stay where they are."""
+    return docs.join(F.broadcast(marks) if marks.count() <= 500_000 else marks, on, "left")
+
+
+def _removals(docs: DataFrame, **options) -> DataFrame:
+    """(_repeat_id, _repeat_starts, _repeat_edges): what to cut from each document.
+
+    Edges are the paragraphs from which the cut may reach further than the
+    others do, with the words around the first and the last place that the
+    passage has in the document that keeps it.
+    """
+    spots = _clustered(docs, **options).withColumn("start", F.col("start").cast("int")).checkpoint()
+    near = Window.partitionBy("id").orderBy("start")
+    opens = F.coalesce(F.col("start") > F.lag("start").over(near) + PARAGRAPH, F.lit(True))
+    ends = F.coalesce(F.lead("start").over(near) > F.col("start") + PARAGRAPH, F.lit(True))
+    gone = (spots.where("id <> original_id").withColumns({"opens": opens, "ends": ends})
+            .withColumn("first", F.max(F.when(F.col("opens"), F.col("start"))).over(near))
+            .withColumn("last", F.min(F.when(F.col("ends"), F.col("start"))).over(near.rowsBetween(0, Window.unboundedFollowing)))
+            .select("id", "start", "component", (F.col("start") - F.col("first") < REACH).alias("left"),
+                    (F.col("last") - F.col("start") < REACH).alias("right")).checkpoint())
+    edges = gone.where(F.col("left") | F.col("right"))
+    places = (spots.where("id = original_id").join(edges.select("component").distinct(), "component", "left_semi")
+              .groupBy("component", "id").agg(F.array_distinct(F.array(F.min("start"), F.max("start"))).alias("start"))
+              .select("id", "component", F.explode("start").alias("start"))
+              .groupBy("id").agg(F.collect_list(F.struct("start", "component")).alias("places")).checkpoint())
+    around = (_beside(docs, places, "id").where("places is not null").select("text", "places")
+              .mapInArrow(_surroundings, "component bigint, before binary, after binary").distinct().checkpoint())
+    edges = (edges.join(F.broadcast(around) if around.count() <= 200_000 else around, "component")
+             .select("id", "start", F.struct("start", F.when(F.col("left"), F.col("before")).alias("before"),
+                                             F.when(F.col("right"), F.col("after")).alias("after")).alias("edge")))
+    return (gone.select("id", "start", F.lit(None).alias("edge")).unionByName(edges).groupBy(F.col("id").alias("_repeat_id"))
+            .agg(F.collect_set("start").alias("_repeat_starts"), F.collect_set("edge").alias("_repeat_edges")).checkpoint())
+
+
+def _agreeing(own: np.ndarray, other: list[bytes | None]) -> np.ndarray:
+    """How many of the nearest words agree with those of the document that keeps the passage."""
+    kept = np.frombuffer(b"".join(x or bytes(4 * REACH) for x in other), np.uint32).reshape(-1, REACH)
+    return np.logical_and.accumulate((own == kept) & (own > 0), axis=1).sum(1)
 
 
 def _cut(texts: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
-    """Texts without the paragraphs that begin at the words in ``_repeat_starts``."""
+    """Texts without the paragraphs that begin at the words in ``_repeat_starts`` and what agrees around them."""
     for batch in texts:
         out = batch.column(text_col).to_pylist()
         for i, starts in enumerate(batch.column("_repeat_starts")):
@@ -173,14 +246,19 @@ def _cut(texts: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBa
             column = batch.column(text_col).slice(i, 1)
             raw, offsets = text_bytes(column)
             begins, _, _ = word_spans(raw, offsets)
+            edges = batch.column("_repeat_edges")[i].as_py()
+            at = np.array([e["start"] for e in edges], np.int64)
+            before, after = _around(hash_words(column).hashes, np.zeros(len(at), np.int64), np.full(len(at), len(begins)), at)
             gone = np.zeros(len(raw) + 1, np.int64)
             first = starts.values.to_numpy()
-            after = first + PARAGRAPH
+            after = np.concatenate([first, at + _agreeing(after, [e["after"] for e in edges])]) + PARAGRAPH
+            first = np.concatenate([first, at - _agreeing(before, [e["before"] for e in edges])])
             np.add.at(gone, begins[first], 1)
             np.add.at(gone, np.where(after < len(begins), begins[np.minimum(after, len(begins) - 1)], len(raw)), -1)
             out[i] = raw[np.cumsum(gone[:-1]) == 0].tobytes().decode()
         k = batch.schema.get_field_index(text_col)
-        yield batch.set_column(k, batch.schema.field(k), pa.array(out, batch.schema.field(k).type)).drop_columns(["_repeat_starts"])
+        yield batch.set_column(k, batch.schema.field(k), pa.array(out, batch.schema.field(k).type)).drop_columns(
+                ["_repeat_starts", "_repeat_edges"])
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -189,9 +267,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Takes the options of :func:`repeated_paragraphs`.  Rows keep their place
     even when their whole text goes (it is then empty); null texts stay null.
     """
-    marks = (repeated_paragraphs(docs, id_col, text_col, **options).where(F.col(id_col) != F.col("original_id"))
-             .groupBy(F.col(id_col).alias("_repeat_id")).agg(F.collect_set(F.col("start").cast("int")).alias("_repeat_starts"))
-             .checkpoint())
-    small = marks.count() <= 500_000
-    joined = docs.join(F.broadcast(marks) if small else marks, F.col(id_col).cast("bigint") == F.col("_repeat_id"), "left").drop("_repeat_id")
+    marks = _removals(_texts(docs, id_col, text_col), **options)
+    joined = _beside(docs, marks, F.col(id_col).cast("bigint") == F.col("_repeat_id")).drop("_repeat_id")
     return joined.mapInArrow(partial(_cut, text_col=text_col), docs.schema)

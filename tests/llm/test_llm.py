@@ -112,6 +112,24 @@ def test_shared_runs_of_one_repeated_line_have_common_paragraphs(unit):
             assert set.intersection(*held)
 
 
+def test_repeated_passages_go_as_a_whole(spark):
+    line, passages = prose(20, 7), [prose(s, 50 + s % 9) for s in range(700, 706)]
+    edited = prose(710, 160)
+    passages += [(line * 30)[:200], edited]
+    texts, rest = [], []
+    for i, passage in enumerate(passages):
+        for copy in range(3):
+            head, tail = ([f"{side}{i}x{copy}x{j}" for j in range(30)] for side in ("head", "tail"))
+            body = list(passage)
+            if passage is edited and copy:
+                body[80] = f"changed{copy}"
+            texts.append(" ".join(head + body + tail))
+            rest.append(" ".join(head + body * (copy == 0) + [w for w in body if w.startswith("changed")] * (copy > 0) + tail))
+    after = {r.doc_id: r.text.split() for r in substring_dedup.without_repeats(table(spark, texts)).collect()}
+    for i, kept in enumerate(rest):           # a similar paragraph takes up to two unlike words at its ends along
+        assert not Counter(after[i]) - Counter(kept.split()) and len(kept.split()) - len(after[i]) <= 5
+
+
 def test_common_parts_are_those_of_similar_paragraphs():
     rng, rows = random.Random(3), []
     for _ in range(150):
