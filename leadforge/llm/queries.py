@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ..operators.ranking import ensure_checkpoint_dir
 from ..sources.io import run_folder
 from . import (
-    backoff_lm, decontamination, language_id, ngram_join, quality_rules, sentencepiece_codec, sharding,
-    substring_dedup, warc,
+    backoff_lm, decontamination, importance_sampling, language_id, minhash_dedup, ngram_join, quality_rules,
+    sentencepiece_codec, sharding, substring_dedup, warc,
 )
 
 
@@ -96,3 +96,14 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _documents(spark, root)
     net = language_id.train(docs.where(_fold(3) != 1))
     return language_id.identify(docs.select("doc_id", (_fold(3) == 1).alias("held_out"), "text"), net, keep_text=False)
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A twentieth of the documents, drawn towards the wording of the benchmark; the others have no rank."""
+    return importance_sampling.resampled(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents with a Jaccard similarity of 0.85 on 5-word shingles, and which one to keep."""
+    return minhash_dedup.near_duplicates(_documents(spark, root), num=85, den=100)
