@@ -119,20 +119,18 @@ def _list_sets(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordB
                 "parity": pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * (PARITIES // 64)), pa.array(bits))})
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have a Jaccard similarity of at least num / den."""
-    for x in "ab":
-        pairs = pairs.join(sets.select(F.col("member").alias(x), F.col("grams").alias(f"of_{x}")), x)
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.where(both * (num + den) >= (F.size("of_a") + F.size("of_b")) * num).select("a", "b")
+def _small(table: DataFrame, rows: int = 500_000) -> DataFrame:
+    """A checkpointed table, marked for a broadcast if it has at most ``rows`` rows (about 50 MB)."""
+    return F.broadcast(table) if table.count() <= rows else table
 
 
-def still_open(cells: DataFrame, component: DataFrame) -> DataFrame:
-    """Buckets with members of several components, each member with its component."""
-    cells = (cells.drop("component").join(component.withColumnRenamed("node", "member"), "member", "left")
-             .withColumn("component", F.coalesce("component", "member")))
-    several = cells.groupBy("cell").agg((F.min("component") < F.max("component")).alias("several")).where("several")
-    return cells.join(several.select("cell"), "cell", "left_semi")
+def _linked(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+    """The pairs (a, b) whose full sets have a Jaccard similarity of at least num / den."""
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("member")).checkpoint()
+    both = sets.select("member", "grams").join(_small(ends), "member").groupBy("a", "b").agg(
+        F.min("grams").alias("x"), F.max("grams").alias("y"))
+    common = F.size(F.array_intersect("x", "y"))
+    return both.where(common * (num + den) >= (F.size("x") + F.size("y")) * num).select("a", "b")
 
 
 def _may_link(num: int, den: int) -> Column:
@@ -145,26 +143,27 @@ def _may_link(num: int, den: int) -> Column:
 def linked_by_stars(cells: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
     """(node, component) of the members that link with others of their buckets."""
     company = cells.join(cells.groupBy("cell").agg(F.count("*").alias("size")), "cell")
-    cells = (cells.join(company.groupBy("member").agg(F.sum("size").alias("degree")), "member")
-             .join(sets.select("member", "n", "parity"), "member"))
-    links = cells.select(F.col("member").alias("a"), F.col("member").alias("b")).limit(0)
-    component, tried, width = components(links), links, 1
-    while True:
-        cells = still_open(cells, component).checkpoint()
-        if cells.isEmpty():
-            return component
+    about = (company.groupBy("member").agg(F.sum("size").alias("degree"))
+             .join(sets.select("member", "n", "parity").dropDuplicates(["member"]), "member").checkpoint())
+    cells = cells.join(_small(about), "member").withColumn("component", F.col("member")).checkpoint()
+    links, component, width = None, None, 1
+    while not cells.isEmpty():
         centres = (cells.groupBy("cell", F.pmod(F.xxhash64("member"), F.lit(width)).alias("part"))
                    .agg(F.max(F.struct("degree", "member", "n", "parity", "component")).alias("centre")).drop("part").checkpoint())
-        pairs = (cells.join(centres, "cell").where((F.col("component") != F.col("centre.component")) & _may_link(num, den))
-                 .select(F.least("member", "centre.member").alias("a"), F.greatest("member", "centre.member").alias("b"))
-                 .distinct().join(tried, ["a", "b"], "left_anti").checkpoint())
+        pairs = (cells.join(_small(centres), "cell").where((F.col("component") != F.col("centre.component")) & _may_link(num, den))
+                 .select(F.least("member", "centre.member").alias("a"), F.greatest("member", "centre.member").alias("b")).distinct())
         near = _linked(pairs, sets, num, den).checkpoint()
-        tried = tried.unionByName(pairs)
+        met = centres.select("cell", F.col("centre.member").alias("member")).checkpoint()
+        cells = cells.join(_small(met), ["cell", "member"], "left_anti")
         if not near.isEmpty():
-            links = links.unionByName(near)
+            links = near if links is None else links.unionByName(near)
             component = components(links).checkpoint()
-        cells = cells.join(centres.select("cell", "centre.member"), ["cell", "member"], "left_anti")
+            now = component.select(F.col("node").alias("member"), F.col("component").alias("now")).checkpoint()
+            cells = cells.join(_small(now), "member", "left").withColumn("component", F.coalesce("now", "member")).drop("now")
+        several = cells.groupBy("cell").agg((F.min("component") < F.max("component")).alias("several")).where("several")
+        cells = cells.join(_small(several.select("cell").checkpoint()), "cell", "left_semi").checkpoint()
         width *= WIDER
+    return cells.select(F.col("member").alias("node"), "component") if component is None else component
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5,
@@ -188,7 +187,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     cells = in_company(found.distinct()).checkpoint()
     wanted = members.join(cells.select("member").distinct(), "member", "left_semi").select("id").distinct().checkpoint()
     sets = (rows_with_ids(docs, wanted, "id").unionByName(docs.where("id is null")).mapInArrow(partial(_list_sets, k=k), "member bigint, n bigint, grams array<bigint>, parity array<bigint>")
-            .dropDuplicates(["member"]).checkpoint())
+            .checkpoint())
 
     component = linked_by_stars(cells, sets, num, den)
     grouped = (rows.join(component.withColumnRenamed("node", "member"), "member", "left")
