@@ -84,6 +84,24 @@ def feature_importances(spark: SparkSession, model: PipelineModel, names) -> Dat
                                  "feature STRING, importance DOUBLE, rank INT")
 
 
+def staged_losses(model: PipelineModel, df: DataFrame, positive_weight: float, label: str = "label") -> list[float]:
+    """Weighted mean logistic loss of the first 1, 2, ... trees, in one pass per class.
+
+    Positives weigh ``positive_weight``, negatives 1.  MLlib's loss is twice
+    the negative log-probability.
+    """
+    *first, trees = model.stages
+    data = PipelineModel(first).transform(df.withColumns({"_label": F.col(label).cast("double"), "tree_weight": F.lit(1.0)}))
+    total, losses = 0.0, [0.0] * trees.getNumTrees
+    for value, weight in ((1.0, positive_weight), (0.0, 1.0)):
+        rows = data.where(F.col("_label") == value)
+        n = rows.count() * weight
+        if n:
+            total += n
+            losses = [a + n * b / 2 for a, b in zip(losses, trees.evaluateEachIteration(rows))]
+    return [x / total for x in losses]
+
+
 def leaf_encoder(model: PipelineModel, features, out: str = "stacked_features"):
     """Function mapping rows to one-hot leaf memberships (one block per tree)
     followed by the raw features, as a sparse vector column ``out``."""

@@ -134,6 +134,49 @@ def stacked_model_holdout_quality(spark: SparkSession, root: str) -> DataFrame:
                                        "balanced_accuracy DOUBLE")
 
 
+TREE_COUNT_SCHEMA = "trees INT, train_loss DOUBLE, validation_loss DOUBLE, chosen BOOLEAN"
+
+
+def chosen_tree_count(losses: list[float], patience: int = 5) -> tuple[int, int]:
+    """(best count, last count tried) when adding trees stops after ``patience`` trees without a new least loss."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        if i - best == patience:
+            return best + 1, i + 1
+    return best + 1, len(losses)
+
+
+def tree_count_selection(spark: SparkSession, root: str, out: str | None = None, most: int = 46,
+                         patience: int = 5) -> DataFrame:
+    """Loss on held-out accounts after each further tree, until it stops falling.
+
+    One fit gives the losses of all tree counts, since a smaller model is a
+    prefix of a larger one.  Writes ``model``, with the chosen number of trees.
+    """
+    folder = run_folder(spark, "tree_count_selection", out)
+    tables = stored_tables(Inputs(spark, root), folder)
+    old = pp.holdout_split(tables.filter(F.col("dataset") == "sample_old"), "id", 0, 0.2)
+    test = md.stable_layout(old.filter(F.col("split") == "test"))
+    train = md.stable_layout(pp.class_weights(old.filter(F.col("split") == "train")))
+    pos, neg = pp.class_counts(train)
+    rows = []
+    if pos and neg and not test.isEmpty():
+        settings = GBT_SETTINGS | {"max_iter": most}
+        model = md.fit_gbt(train, MODEL_FEATURES, **settings)
+        held_out = md.staged_losses(model, test, neg / pos)
+        chosen, last = chosen_tree_count(held_out, patience)
+        rows = [(i + 1, a, b, i + 1 == chosen) for i, (a, b) in
+                enumerate(zip(md.staged_losses(model, train, neg / pos)[:last], held_out))]
+        if chosen < most:
+            model = md.fit_gbt(train, MODEL_FEATURES, **settings | {"max_iter": chosen})
+        model.write().overwrite().save(f"{folder}/model")
+    train.unpersist()
+    test.unpersist()
+    return spark.createDataFrame(rows, TREE_COUNT_SCHEMA)
+
+
 # -------------------------------------------------------------------- search
 
 def _search(train: DataFrame, n_draws: int, folds: int, seed: int):
