@@ -66,19 +66,35 @@ def exact_percentiles(df: DataFrame, cols, probs, accuracy: int = 10_000) -> dic
 
     q(p) interpolates linearly between the values at 0-based ranks
     ``floor(p (n - 1))`` and ``ceil(p (n - 1))`` of the n non-NULL values.
+    """
+    vals = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    counts = vals.agg(*[F.count(c).alias(c) for c in cols]).first()
+    places = {(c, p): p * (counts[c] - 1) for c in cols for p in probs if counts[c]}
+    found = values_at_ranks(vals, {(c, r) for (c, _), pos in places.items() for r in (int(pos // 1), int(-(-pos // 1)))},
+                            counts, accuracy)
+
+    def value(c, p):
+        if (c, p) not in places:
+            return None
+        pos = places[c, p]
+        low, high = found[c, int(pos // 1)], found[c, int(-(-pos // 1))]
+        return low + (high - low) * (pos - int(pos // 1))
+
+    return {c: [value(c, p) for p in probs] for c in cols}
+
+
+def values_at_ranks(vals: DataFrame, ranks: set[tuple[str, int]], counts, accuracy: int = 10_000) -> dict:
+    """The value at each (column, 0-based ascending rank); ``counts`` has each column's non-NULL values.
+
     Every rank is found by narrowing: a sketch of the values still in question
     proposes three, and a counting pass tells whether one of them holds the
     rank or between which two it lies.  A pass leaves about one in
     ``accuracy / 4`` values in question, frequent values are found at once,
     and only counts reach the driver.
     """
-    vals = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    counts = vals.agg(*[F.count(c).alias(c) for c in cols]).first()
-    ranks = {(c, p): p * (counts[c] - 1) for c in cols for p in probs if counts[c]}
     found: dict[tuple, float] = {}
     # (column, rank) -> values between low and high, how many are below them, and how many there are
-    open_ranks = {(c, r): (None, None, 0, counts[c]) for (c, _), pos in ranks.items()
-                  for r in (int(pos // 1), int(-(-pos // 1)))}
+    open_ranks = {(c, r): (None, None, 0, counts[c]) for c, r in ranks}
     while open_ranks:
         keys, aggs = list(open_ranks), []
         for i, (c, r) in enumerate(keys):
@@ -106,15 +122,7 @@ def exact_percentiles(df: DataFrame, cols, probs, accuracy: int = 10_000) -> dic
                     high, above = v, under
             if (c, r) not in found:
                 open_ranks[c, r] = (low, high, below, above - below)
-
-    def value(c, p):
-        if (c, p) not in ranks:
-            return None
-        pos = ranks[c, p]
-        low, high = found[c, int(pos // 1)], found[c, int(-(-pos // 1))]
-        return low + (high - low) * (pos - int(pos // 1))
-
-    return {c: [value(c, p) for p in probs] for c in cols}
+    return found
 
 
 def clip_outliers(df: DataFrame, cols, lo: float = 0.01, hi: float = 0.99) -> DataFrame:
@@ -191,6 +199,55 @@ def rebalance_classes(df: DataFrame, label: str = "label") -> DataFrame:
     return df.withColumn("copy", F.explode(copies)).withColumn("copy", F.col("copy").cast("int"))
 
 
+def undersample_classes(df: DataFrame, label: str = "label", key: str = "id", seed: int = 0) -> DataFrame:
+    """The smaller class whole and equally many rows of the larger one, drawn without replacement.
+
+    The draw takes the rows whose hash of (seed, key) is least, so it depends
+    on neither the layout nor the other columns.  Their places come from a
+    distributed sort.  No rows remain if a class is empty.
+    """
+    pos, neg = class_counts(df, label)
+    if pos == neg:
+        return df
+    larger = F.col(label) == F.lit(int(pos > neg))
+    drawn = with_position(df.where(larger), [uniform_hash(F.col(key), seed), F.col(key)], "_place").where(
+        F.col("_place") <= min(pos, neg)).drop("_place")
+    return df.where(~larger).unionByName(drawn)
+
+
+def population_drift(base: DataFrame, scored: DataFrame, cols, bins: int = 10, together: int = 5) -> DataFrame:
+    """(feature, base_mean, scored_mean, psi): how far each feature's distribution moved.
+
+    The population stability index over the tenths of ``base``, whose edges
+    are exact values at their ranks.  Features must not be NULL.  psi and the
+    mean of an empty side are NULL.  Edges are found for ``together`` features
+    at a time, which bounds the width of one aggregate.
+    """
+    n, m = base.count(), scored.count()
+    edges: dict[str, list[float]] = {c: [] for c in cols}
+    places = sorted({-(-k * n // bins) - 1 for k in range(1, bins)}) if n else []
+    for i in range(0, len(cols), together):
+        some = cols[i:i + together]
+        found = values_at_ranks(base.select(some), {(c, r) for c in some for r in places}, dict.fromkeys(some, n))
+        edges |= {c: sorted({found[c, r] for r in places}) for c in some}
+    above = lambda c: sum(((F.col(c) > F.lit(e)).cast("int") for e in edges[c]), F.lit(0))
+    counts = {}
+    for side, rows in enumerate((base, scored)):
+        cells = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), above(c).alias("bin")) for c in cols])).alias("x"))
+        for r in cells.groupBy("x.c", "x.bin").count().collect():
+            counts.setdefault(r["c"], {}).setdefault(r["bin"], [0, 0])[side] = r["count"]
+    means = [rows.agg(*[F.avg(c).alias(c) for c in cols]).first() for rows in (base, scored)]
+    out = []
+    for c in cols:
+        psi = 0.0
+        for b, s in counts.get(c, {}).values():
+            if not b or not s:
+                b, s = b + 0.5, s + 0.5
+            psi += (s / m - b / n) * math.log((s / m) / (b / n)) if n and m else 0.0
+        out.append((c, means[0][c], means[1][c], psi if n and m else None))
+    return base.sparkSession.createDataFrame(out, "feature STRING, base_mean DOUBLE, scored_mean DOUBLE, psi DOUBLE")
+
+
 def uniform_hash(key: Column, seed: int) -> Column:
     """A reproducible uniform number in [0, 1) from (seed, key) alone."""
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 52)) / F.lit(float(1 << 52))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from ..operators import events as ev
 from ..operators import profile as pr
+from ..operators.audit import RATINGS, failing_rows, source_rules
 from ..operators.dispatch import touchpoint_filter
 from ..operators.lists import candidate_accounts
 from ..operators.prep import fill_missing
-from ..sources.io import run_folder
-from ..sources.tables import SCHEMAS, TABLE_NAMES, read_table
+from ..sources.io import run_folder, write_table
+from ..sources.tables import SCHEMAS, TABLE_NAMES, Tables, read_table
 from ..streaming.jobs import upsert_current_metrics
 from .common import (
     APPROVAL_START_SQL, BASE_FEATURES, CURRENT_SQL, LABELLED_SQL, PROFILE_SQL, TENURED_SQL,
@@ -165,3 +166,34 @@ TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
     f"FROM {name}"
     for name in TABLE_NAMES for i, f in enumerate(SCHEMAS[name].fields))
 
+
+def source_data_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How many rows of the raw tables break each rule that scoring relies on.
+
+    Writes ``failing/<table>``: the rows that break a rule, with the names of the rules.
+    """
+    folder, rows = run_folder(spark, "source_data_audit", out), []
+    tables = Tables(spark, root)
+    for name, (df, rules) in source_rules(tables).items():
+        failing = write_table(failing_rows(df, rules), f"{folder}/failing/{name}")
+        counts = {r["rule"]: r["count"] for r in failing.select(F.explode("broken").alias("rule")).groupBy("rule").count().collect()}
+        checked = getattr(tables, name).count()
+        rows += [(name, rule, checked, counts.get(rule, 0)) for rule in rules]
+    return spark.createDataFrame(rows, "table_name STRING, rule STRING, checked BIGINT, failed BIGINT")
+
+
+def _audit_sql(table: str, **rules: str) -> list[str]:
+    return [f"SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS checked, count_if({c}) AS failed FROM {table}"
+            for rule, c in rules.items()]
+
+
+SOURCE_DATA_AUDIT_SQL = "\nUNION ALL\n".join([
+    *_audit_sql("accounts", approval_time=f"{time_sql('regchecktime')} IS NULL", creation_time=f"{time_sql('createtime')} IS NULL",
+                company_type="type NOT IN (1, 2, 3)"),
+    *_audit_sql("account_metrics", rating_range=" OR ".join(f"isnan({c}) OR {c} NOT BETWEEN 0 AND 5" for c in RATINGS),
+                integrity_range="integrity NOT BETWEEN 0 AND 50", contract_rate_range="isnan(contract_rate) OR contract_rate NOT BETWEEN 0 AND 1",
+                half_year_count="se_tender > tender OR se_bidconcern > bidconcern OR se_login > login",
+                supplier_known="supplier_id NOT IN (SELECT id FROM accounts)"),
+    *_audit_sql("users", company_known="company_id NOT IN (SELECT id FROM accounts)"),
+    *_audit_sql("operator_log", type_declared="operator_type NOT BETWEEN 1 AND 9", user_known="user_id NOT IN (SELECT id FROM users)"),
+    *_audit_sql("bids", supplier_known="supplier_id NOT IN (SELECT id FROM accounts)")])

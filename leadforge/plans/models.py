@@ -4,6 +4,7 @@ logistic model, the routed call list, the neural classifier and calibration."""
 from __future__ import annotations
 
 import json
+import sys
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import vector_to_array
@@ -16,10 +17,14 @@ from ..operators import expert as ex
 from ..operators import lists as ls
 from ..operators import models as md
 from ..operators import prep as pp
+from ..operators.ranking import by_score_then_id, ensure_checkpoint_dir, with_position
 from ..sources.io import run_folder, sink_by_route, write_table
 from .accounts import EVENT_COUNTS_SQL, _filled_sql, feature_rows
 from .common import BASE_FEATURES, LABELLED_SQL, MODEL_FEATURES, NETWORK_FEATURES, Inputs, with_sql
+from .scorecard import fit_scorecard
 
+NETWORK_LAYERS = (len(NETWORK_FEATURES), 32, 16, 3)
+METHODS = ["expert", "scorecard", "trees", "stacked", "neural"]
 TABLE_COLUMNS = ["id", "name", "province", "dataset", "label", "cohort", *BASE_FEATURES,
                  "operate_total", "years"]
 
@@ -134,6 +139,63 @@ def stacked_model_holdout_quality(spark: SparkSession, root: str) -> DataFrame:
                                        "balanced_accuracy DOUBLE")
 
 
+def training_candidate_drift(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per feature, how far the old candidates differ from the accounts that the propensity trees learned from."""
+    tables = stored_tables(Inputs(spark, root), run_folder(spark, "training_candidate_drift", out))
+    return pp.population_drift(tables.filter(F.col("dataset") == "sample_old"), tables.filter(
+        (F.col("dataset") == "candidates") & (F.col("cohort") == "old")), MODEL_FEATURES)
+
+
+METHOD_SCHEMA = "method STRING, test_rows BIGINT, buyers BIGINT, auc DOUBLE, top_fifth_rate DOUBLE"
+
+
+def method_scores(train: DataFrame, test: DataFrame) -> dict[str, DataFrame]:
+    """(id, score) of the test rows by every trained method, all fitted on the train rows alone."""
+    card = fit_scorecard(train, MODEL_FEATURES, "label", "province")
+    gbt = md.fit_gbt(train, MODEL_FEATURES, **GBT_SETTINGS)
+    encode = md.leaf_encoder(gbt, MODEL_FEATURES)
+    stacked = md.fit_stacked(train, encode, reg_param=0.01)
+    z_cols = [f"z_{c}" for c in NETWORK_FEATURES]
+    net = md.fit_mlp(pp.standardize(train, train, NETWORK_FEATURES), z_cols, NETWORK_LAYERS)
+    accept = net.transform(pp.standardize(test, train, NETWORK_FEATURES))
+    return {"scorecard": card.encode(test).select("id", card.logit().alias("score")),
+            "trees": md.score(gbt, test).toDF("id", "score"),
+            "stacked": md.score_stacked(stacked, encode, test).toDF("id", "score"),
+            "neural": accept.select("id", vector_to_array(F.col("probability"))[1].alias("score"))}
+
+
+def method_comparison(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every way to predict buyers, judged on the same held-out accounts.
+
+    Writes ``scores``: each method's score of each held-out account.  Without
+    both classes among the train rows only the expert score is at hand, and
+    the other methods score nobody.
+    """
+    inp = Inputs(spark, root)
+    folder = run_folder(spark, "method_comparison", out)
+    ensure_checkpoint_dir(spark)
+    old = pp.holdout_split(stored_tables(inp, folder).filter(F.col("dataset") == "sample_old"), "id", 0, 0.2)
+    train = md.stable_layout(pp.class_weights(old.filter(F.col("split") == "train")))
+    test = md.stable_layout(old.filter(F.col("split") == "test"))
+    found = {"expert": ex.expert_scores(inp.profile).select("id", F.col("score").cast("double"))}
+    if all(pp.class_counts(train)):
+        found |= method_scores(train, test)
+    scores = test.select("id", "label")
+    for method in METHODS:
+        given = found.get(method, test.select("id", F.lit(None).cast("double").alias("score")))
+        scores = scores.join(given.withColumnRenamed("score", method), "id", "left")
+    scores = write_table(scores, f"{folder}/scores")
+    buyers, refusers = pp.class_counts(scores)
+    n, rows = buyers + refusers, []
+    for method in METHODS:
+        ranked = scores.select("id", "label", F.coalesce(method, F.lit(-sys.float_info.max)).alias("score"))
+        best = with_position(ranked, by_score_then_id("score")).where(F.col("position") <= -(-n // 5))
+        rows.append((method, n, buyers, pp.auc_rank_sum(ranked, "score"), best.agg(F.avg("label")).first()[0]))
+    train.unpersist()
+    test.unpersist()
+    return spark.createDataFrame(rows, METHOD_SCHEMA)
+
+
 TREE_COUNT_SCHEMA = "trees INT, train_loss DOUBLE, validation_loss DOUBLE, chosen BOOLEAN"
 
 
@@ -286,9 +348,6 @@ def new_account_top_leads(spark: SparkSession, root: str, out: str | None = None
 
 # ------------------------------------------------------------------ network
 
-NETWORK_LAYERS = (len(NETWORK_FEATURES), 32, 16, 3)
-
-
 def neural_accept_leads(spark: SparkSession, root: str, out: str | None = None,
                         layers=NETWORK_LAYERS) -> DataFrame:
     """Perceptron on z-scored features; unlabelled accounts predicted to accept.

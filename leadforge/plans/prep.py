@@ -111,6 +111,11 @@ REBALANCED_SAMPLE_SQL = with_sql(
     "LATERAL (SELECT unnest(range(1, CASE WHEN o.label = 1 THEN k.k ELSE 1 END + 1)) AS copy) g")
 
 
+def undersampled_accounts(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """Old labelled accounts with both classes equally large, the larger one thinned at random."""
+    return pp.undersample_classes(_old_sample(Inputs(spark, root)).select("id", "label"), seed=seed)
+
+
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
     """Tree and balanced logistic weights of the old labelled accounts."""
     return pp.class_weights(_old_sample(Inputs(spark, root))).select(

@@ -89,7 +89,8 @@ def test_platt_fit_is_at_the_likelihood_maximum(spark, root):
 def test_woe_bins_agree_with_edges_and_fit_is_at_maximum(spark, root):
     inp = Inputs(spark, root)
     complete = drop_incomplete(inp.t.credit_applicants, CREDIT_FEATURES)
-    bins, kept, encoded, coef, intercept = scorecard.fit_scorecard(spark, complete)
+    card = scorecard.fit_scorecard(complete, CREDIT_FEATURES, "target")
+    bins, kept, encoded, coef, intercept = card.bins, card.kept, card.encode(complete), card.coef, card.intercept
     rows = complete.collect()
     n = len(rows)
     by_var = {}
