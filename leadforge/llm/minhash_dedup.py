@@ -186,8 +186,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = shared(docs.select("text").mapInArrow(partial(_bucket, k=k, count=buckets(docs)), PACKED), ["member"])
     cells = in_company(found.distinct()).checkpoint()
     wanted = members.join(cells.select("member").distinct(), "member", "left_semi").select("id").distinct().checkpoint()
-    sets = (rows_with_ids(docs, wanted, "id").unionByName(docs.where("id is null")).mapInArrow(partial(_list_sets, k=k), "member bigint, n bigint, grams array<bigint>, parity array<bigint>")
-            .checkpoint())
+    schema = "member bigint, n bigint, grams array<bigint>, parity array<bigint>"
+    sets = (rows_with_ids(docs, wanted, "id").unionByName(docs.where("id is null"))
+            .mapInArrow(partial(_list_sets, k=k), schema).checkpoint())
 
     component = linked_by_stars(cells, sets, num, den)
     grouped = (rows.join(component.withColumnRenamed("node", "member"), "member", "left")
