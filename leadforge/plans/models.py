@@ -256,7 +256,8 @@ def _search(train: DataFrame, n_draws: int, folds: int, seed: int):
 
     tree_draws = md.draw_params(md.TREE_SPACE, n_draws, seed)
     tree_res = md.cross_validate(folded, trees, tree_draws, folds)
-    best_tree = max(tree_res, key=lambda r: (r["accuracy"] or 0.0, -r["draw"]))["params"]
+    top_tree = max(tree_res, key=lambda r: (r["accuracy"] or 0.0, -r["draw"]))
+    best_tree = top_tree["params"]
 
     def encode_fold(f):
         w = pp.class_weights(folded.filter(F.col("fold") != f))
@@ -274,11 +275,12 @@ def _search(train: DataFrame, n_draws: int, folds: int, seed: int):
 
     lr_draws = md.draw_params(md.LOGISTIC_SPACE, n_draws, seed + 1)
     lr_res = md.cross_validate(folded, stacked, lr_draws, folds)
-    best_lr = max(lr_res, key=lambda r: (r["accuracy"] or 0.0, -r["draw"]))["params"]
+    top_lr = max(lr_res, key=lambda r: (r["accuracy"] or 0.0, -r["draw"]))
+    best_lr = top_lr["params"]
     results = ([("trees", r["draw"], json.dumps(r["params"], sort_keys=True), r["accuracy"], r["auc"],
-                 r["params"] == best_tree) for r in tree_res]
+                 r["draw"] == top_tree["draw"]) for r in tree_res]
                + [("stacked", r["draw"], json.dumps(r["params"], sort_keys=True), r["accuracy"], r["auc"],
-                    r["params"] == best_lr) for r in lr_res])
+                    r["draw"] == top_lr["draw"]) for r in lr_res])
     for tr_enc, te_enc in encoded.values():
         tr_enc.unpersist()
         te_enc.unpersist()
