@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.ranking import ensure_checkpoint_dir
 from .cells import PACKED, buckets, pack, shared
 from .components import components
 from .ngram_join import in_company, rows_with_ids
+from .steps import prepare_steps
 from .words import hash_words, mix, shingles, slices
 
 BINS = 320
@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     its component is null and it is kept.  Other columns are ignored.
     ``id_col`` must be an integer column.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    prepare_steps(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     rows = docs.mapInArrow(partial(_describe, k=k), "id bigint, n bigint, member bigint").checkpoint()
     members = rows.where("member is not null").groupBy("member").agg(F.min("id").alias("id"), F.first("n").alias("n"))

@@ -28,10 +28,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.ranking import ensure_checkpoint_dir
 from .cells import PACKED, buckets, pack, shared
 from .components import components
 from .ngram_join import rows_with_ids
+from .steps import prepare_steps
 from .words import _STEP, hash_words, mix, shingles, slices, text_bytes, word_spans
 
 SHINGLE = 5
@@ -135,7 +135,7 @@ def _contents(batches: Iterator[pa.RecordBatch], bands: int, similarity: float)
 
 def _clustered(docs: DataFrame, bands: int = 2, similarity: float = 0.8) -> DataFrame:
     """(id, start, component, original_id) of the paragraphs that several documents have."""
-    ensure_checkpoint_dir(docs.sparkSession)
+    prepare_steps(docs.sparkSession)
     found = shared(docs.mapInArrow(partial(_entries, bands=bands, count=buckets(docs)), PACKED),
                    ["id", "start", "content"]).checkpoint()
 
