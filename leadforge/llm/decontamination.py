@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from .words import LOWER, SPACE, slices, text_bytes
 
 FOLD = np.where(SPACE, 32, LOWER).astype(np.uint8)   # a-z for A-Z, one kind of space
-GRAM = 8                                             # least bytes of a piece
+GRAM = 8                                             # bytes by which a piece is looked up; shorter ones by all of theirs
+SHORTEST = 5                                         # bytes of an item
 BLOCK = 20_000                                       # items searched for in one pass
 
 
@@ -62,18 +63,21 @@ def parts(a: int, b: int, budget: int, above: tuple = ()) -> Iterator[tuple[int,
 
 
 class Pieces:
-    """The pieces of a block of items, found by their first 8 bytes."""
+    """The pieces of a block of items, found by their first 8 bytes, or by all if they have fewer."""
 
     def __init__(self, items: list[tuple[int, bytes]], error_rate: float):
         self.items, self.budget = items, []
-        self.by_gram: dict[int, list[tuple[int, int, bytes, tuple]]] = defaultdict(list)
+        self.by_gram: dict[int, dict[int, list[tuple[int, int, bytes, tuple]]]] = defaultdict(lambda: defaultdict(list))
         for k, (_, text) in enumerate(items):
-            budget = min(int(len(text) * error_rate), len(text) // (GRAM + 1) - 1)
+            budget = min(int(len(text) * error_rate + 1e-9), len(text) - 1)
             self.budget.append(budget)
             for a, b, above in parts(0, len(text), budget):
-                self.by_gram[int.from_bytes(text[a:a + GRAM], "little")].append((k, a, text[a:b], above[:-1]))
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[self._slot(np.array(list(self.by_gram), np.uint64))] = True
+                size = min(GRAM, b - a)
+                self.by_gram[size][int.from_bytes(text[a:a + size], "little")].append((k, a, text[a:b], above[:-1]))
+        self.by_gram = {size: dict(found) for size, found in self.by_gram.items()}
+        self.seen = {size: np.zeros(1 << 20, bool) for size in self.by_gram}
+        for size, found in self.by_gram.items():
+            self.seen[size][self._slot(np.array(list(found), np.uint64))] = True
 
     @staticmethod
     def _slot(grams: np.ndarray) -> np.ndarray:
@@ -81,17 +85,17 @@ class Pieces:
 
     def hits(self, raw: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(position, item, where the item would begin) of each piece whose surroundings fit too."""
-        if len(raw) < GRAM:
-            return
         text = raw.tobytes()
-        grams = np.ndarray(len(raw) - GRAM + 1, "<u8", raw, strides=(1,))
-        at = np.flatnonzero(self.seen[self._slot(grams)])
-        for p, gram in zip(at.tolist(), grams[at].tolist()):
-            for k, offset, piece, above in self.by_gram.get(gram, ()):
-                if text.startswith(piece, p) and all(
-                        edit_search(self.items[k][1][a:b], text[max(0, p - offset + a - n):p - offset + b + n])[0] <= n
-                        for a, b, n in above):
-                    yield p, k, p - offset
+        every = np.ndarray(len(raw), "<u8", text + bytes(GRAM), strides=(1,))
+        for size, pieces in self.by_gram.items():
+            grams = every if size == GRAM else every & np.uint64((1 << 8 * size) - 1)
+            at = np.flatnonzero(self.seen[size][self._slot(grams)])
+            for p, gram in zip(at.tolist(), grams[at].tolist()):
+                for k, offset, piece, above in pieces.get(gram, ()):
+                    if text.startswith(piece, p) and all(
+                            edit_search(self.items[k][1][a:b], text[max(0, p - offset + a - n):p - offset + b + n])[0] <= n
+                            for a, b, n in above):
+                        yield p, k, p - offset
 
 
 def _search(batches: Iterator[pa.RecordBatch], pieces) -> Iterator[pa.RecordBatch]:
@@ -129,15 +133,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     An item is found if some part of the text is within ``error_rate`` times
     its length in edits (UTF-8 bytes; A-Z count as a-z and all white space as
     a blank).  ``start`` and ``end`` are byte positions, the start to within
-    the edits.  Items under 18 bytes are too short to tell anything and, like
-    null ones, match nothing; so do null and empty texts.  Repeated rows of
+    the edits.  Items too short for an edit must occur exactly; those under 5
+    bytes are too short to tell anything and, like null ones, match nothing.
+    So do null and empty texts.  Repeated rows of
     either table each give their rows.  The benchmark is searched for in
     blocks of 20,000 items, each one pass over the documents.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     items = (benchmark.select(F.col(item_col).cast("bigint"), F.col(item_text_col))
-             .where(F.octet_length(item_text_col) >= 2 * (GRAM + 1)))
+             .where(F.octet_length(item_text_col) >= SHORTEST))
     fold = lambda t: FOLD[np.frombuffer(t.encode(), np.uint8)].tobytes()
     schema = "id bigint, item_id bigint, start bigint, end bigint, distance bigint"
     found, block = [], []

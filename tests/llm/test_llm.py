@@ -190,6 +190,25 @@ def test_benchmark_items_are_found_with_edits_only_within_budget(spark):
     assert decontamination.without_contaminated(docs, bench).count() == docs.count() - 2
 
 
+def test_short_benchmark_items_match_brute_force(spark):
+    rng = random.Random(8)
+    items = ["".join(rng.choices("abcdefgh ", k=n)).replace(" ", "i", 1) for n in [*range(5, 60), *range(60, 101, 4)]]
+    texts = list(ODD)
+    for item in items:
+        for edits in (0, len(item) // 10, len(item) // 10 + 2):
+            text = list(item)
+            for at in rng.sample(range(len(item)), min(edits, len(item))):
+                text[at] = rng.choice(["", "#", text[at] + "#"])
+            texts.append("".join([*rng.choices("uvwxyz ", k=30), *text, *rng.choices("uvwxyz ", k=rng.choice([0, 20]))]))
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    got = defaultdict(lambda: 999)
+    for r in decontamination.contaminated(table(spark, texts), bench).collect():
+        got[r.doc_id, r.item_id] = min(got[r.doc_id, r.item_id], r.distance)
+    fold = lambda t: re.sub(r"[\t-\r]", " ", lower(t or "")).encode()
+    want = {(d, i): decontamination.edit_search(fold(item), fold(t))[0] for d, t in enumerate(texts) for i, item in enumerate(items)}
+    assert dict(got) == {(d, i): n for (d, i), n in want.items() if n <= len(items[i]) // 10}
+
+
 def test_language_held_out_accuracy_and_texts_without_letters(spark, data_dir):
     docs = spark.read.parquet(folder(data_dir, "sf0.01") + "/documents.parquet")
     fold = F.crc32(F.col("doc_id").cast("string")) % 3
@@ -288,6 +307,29 @@ def test_language_model_counts_and_probabilities(spark, near_copies):
     assert np.allclose(model.score(stream, at), apart)
 
 
+def test_language_stage_uses_the_predicted_language(spark, data_dir):
+    root = folder(data_dir, "sf0.01")
+    docs = spark.read.parquet(root + "/documents.parquet").where("lang is not null").withColumn("known", F.col("lang"))
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") % 5 != 0, F.col("lang"))).withColumn("c0", F.lit(1))
+    first = docs.agg(F.min("known")).first()[0]
+    filled = corpus_pipeline.known_language(spark, docs, root)
+    assert filled.columns == docs.columns and filled.where("lang is null").isEmpty()
+    guessed = filled.where("doc_id % 5 = 0")
+    assert guessed.where("lang = known").count() >= 0.97 * guessed.count() > 0
+    one = corpus_pipeline.known_language(spark, docs, root, wanted=[first])
+    assert one.where(F.col("known") == first).count() >= 0.97 * one.count() > 0
+
+
+def test_repeated_ids_lose_no_text(spark):
+    c, u = " ".join(prose(800, 90)), " ".join(prose(801, 90))
+    rows = [(1, c), (2, c), (2, u), (7, u + " more"), (8, "short text"), (8, "short text"), (None, c), (9, None), (9, None), (3, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, _row string")
+    out = corpus_pipeline.one_of_similar(spark, docs, "")
+    assert out.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in out.collect()) == Counter(
+        [(1, c), (2, u), (8, "short text"), (None, c), (9, None), (9, None), (3, "")])
+
+
 def test_pipeline_keeps_clean_documents_and_bears_empty_tables(spark, data_dir, scratch):
     texts = [None, "123", *(" ".join(prose(s, 80)) for s in range(200, 208))]
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or ""), "more") for i, t in enumerate([*texts, texts[-1]])],
