@@ -9,31 +9,64 @@ near-duplicate, passage and benchmark stages unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadforge.llm import decontamination, language_id, ngram_join, sentencepiece_codec, substring_dedup
 from leadforge.llm.queries import tokenizer_model
-from leadforge.operators.ranking import ensure_checkpoint_dir
+from leadforge.llm.steps import prepare_steps
 from leadforge.sources.io import run_folder, write_table
 
 
-def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without a letter go."""
+def known_language(spark: SparkSession, docs: DataFrame, root: str, wanted: Collection[str] | None = None) -> DataFrame:
+    """Documents whose text is in one of the ``wanted`` languages; by default, in any that the labelled ones teach.
+
+    Texts without a letter go.  A null ``lang`` becomes the predicted one.
+    Where no document is labelled, all texts with a letter stay.
+    """
+    prepare_steps(spark)
     net = language_id.train(docs)
     if not net.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = docs.withColumnsRenamed({c: f"_{c}" for c in ("score", "lang_pred") if c in docs.columns})
-    found = language_id.identify(named, net).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.select(*[F.col(n).alias(c) for n, c in zip(named.columns, docs.columns)])
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}          # free of clashes with the two new columns
+    found = language_id.identify(docs.toDF(*names.values()), net, text_col=names["text"])
+    found = found.where(F.col("lang_pred").isin(list(net.languages if wanted is None else wanted)))
+    return found.select(*[F.coalesce(n, "lang_pred").alias(c) if c == "lang" else F.col(n).alias(c) for c, n in names.items()])
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document, that with the smallest id, of each group alike by 0.8 on 5-word shingles."""
-    ensure_checkpoint_dir(spark)
-    copies = (ngram_join.linked_documents(docs, k=5, num=4, den=5).where("doc_id <> component_id")
-              .select("doc_id").distinct().checkpoint())
-    return docs.join(F.broadcast(copies) if copies.count() <= 4_000_000 else copies, "doc_id", "left_anti").select(docs.columns)
+    """One row, that with the smallest id, of each group alike by 0.8 on 5-word shingles.
+
+    Rows are told apart by id and text, so a repeated id loses no text; of
+    rows equal in both, one stays.
+    """
+    prepare_steps(spark)
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    docs_by_row = docs.withColumn(row, F.when(F.col("doc_id").isNotNull() & F.col("text").isNotNull(), F.xxhash64("doc_id", "text")))
+    keyed = docs_by_row.where(F.col(row).isNotNull())
+    links = (ngram_join.linked_documents(keyed, id_col=row, k=5, num=4, den=5).where("n_shingles > 0")
+             .groupBy(F.col(row), "component_id").agg(F.count("*").alias("times")).checkpoint())
+    others = links.where(F.col(row) != F.col("component_id")).select(row, "component_id")
+    members = others.union(others.select("component_id", "component_id").distinct()).checkpoint()
+    members = keyed.select(row, "doc_id").join(_small(members), row).distinct().checkpoint()
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", row)).alias("first"))
+    gone = (members.join(first, "component_id").where(F.struct("doc_id", row) != F.col("first"))
+            .select(row, "doc_id").checkpoint())
+    left = docs_by_row.join(_small(gone), [row, "doc_id"], "left_anti")
+    repeated = links.where("times > 1").select(row).checkpoint()
+    if not repeated.isEmpty():
+        once = left.join(_small(repeated), row, "left_semi").dropDuplicates(["doc_id", "text"])
+        left = left.join(_small(repeated), row, "left_anti").unionByName(once)
+    return left.select(docs.columns)
+
+
+def _small(rows: DataFrame) -> DataFrame:
+    """A written table of two numbers a row, to be broadcast if it has at most 2,000,000 rows (32 MB)."""
+    return F.broadcast(rows) if rows.count() <= 2_000_000 else rows
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,7 +76,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    ensure_checkpoint_dir(spark)
+    prepare_steps(spark)
     return decontamination.without_contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet")).select(docs.columns)
 
 
