@@ -235,6 +235,7 @@ def _encode(batches: Iterator[pa.RecordBatch], text_col: str, kept: list[str], m
             yield pa.RecordBatch.from_arrays(
                 [*part.select(kept).columns, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)), pa.array(same)],
                 names=[*kept, "token_ids", "exact"])
+    codec.forget()                                # the process outlives the task
 
 
 def encoded(docs: DataFrame, model: bytes, text_col: str = "text", keep_text: bool = False) -> DataFrame:

@@ -139,9 +139,10 @@ def _clustered(docs: DataFrame, bands: int = 2, similarity: float = 0.8) -> Data
     found = shared(docs.mapInArrow(partial(_entries, bands=bands, count=buckets(docs)), PACKED),
                    ["id", "start", "content"]).checkpoint()
 
-    several = found.groupBy("cell").agg((F.min("content") < F.max("content")).alias("several")).where("several")
-    ends = found.join(several, "cell", "left_semi").select("content").distinct().checkpoint()
-    holders = found.join(ends, "content", "left_semi").groupBy("content").agg(F.min("id").alias("id"))
+    contents = found.groupBy("cell", "content").agg(F.min("id").alias("id")).checkpoint()      # copies count once from here
+    several = contents.groupBy("cell").agg((F.min("content") < F.max("content")).alias("several")).where("several")
+    holders = (contents.join(several, "cell", "left_semi").groupBy("content").agg(F.min("id").alias("id")).checkpoint())
+    ends = holders.select("content")
     held = rows_with_ids(docs, holders.select("id").distinct().checkpoint(), "id").mapInArrow(
         partial(_contents, bands=bands, similarity=similarity), "content bigint, parts array<bigint>")
     parts = (rows_with_ids(held, ends, "content").dropDuplicates(["content"])
