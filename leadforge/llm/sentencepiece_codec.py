@@ -224,7 +224,7 @@ def _codec(model: bytes) -> Codec:
 def _encode(batches: Iterator[pa.RecordBatch], text_col: str, kept: list[str], model) -> Iterator[pa.RecordBatch]:
     codec = _codec(model.value)
     for batch in batches:
-        for part in slices(batch, text_col, limit=4 << 20):
+        for part in slices(batch, text_col, limit=1 << 20):
             ids, offsets = codec.encode(part.column(text_col))
             raw, at = text_bytes(part.column(text_col))
             back, back_at = codec.decode(ids, offsets)
