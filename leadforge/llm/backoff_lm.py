@@ -1,21 +1,27 @@
 """Scoring texts with a language model that is a weighted backoff automaton.
 
-The model predicts a text as a word sequence, byte by byte: A-Z count as a-z,
-one blank stands between words, and a line feed ends the text.  N-grams of up
-to 7 bytes are counted over the whole training corpus.  Those with at least a
-``1 / LIMIT`` share of all bytes become arcs, so there are at most LIMIT of
-each order whatever the corpus; the rest only leaves its probability to
-shorter contexts (Witten-Bell smoothing).  A context is a state; a byte without an arc takes the
-failure arc to the next shorter context, at the price of its backoff weight.
-
-Texts are scored in one left-to-right traversal, many stretches side by side:
-as a state depends on the last six bytes only, a stretch starts with these.
+The model predicts each token of a text from the two before it.  Tokens are
+words and one end per text, which also stands before the next text's first
+word.  All n-grams of up to ORDER tokens are counted over the whole training
+corpus and none is left out, so the model grows with the corpus.
+
+An n-gram is a state, reached after its tokens.  A token that continues it to a known
+n-gram takes that arc; any other takes the failure arc to the state without the oldest
+token, at a price.  With c for counts, a token w after a context h has the probability
+
+    p(w | h) = (c(h w) + PRIOR * p(w | h without its oldest token)) / (c(h) + PRIOR)
+
+and (c(w) + 1) / (N + V + 1) without context, where the last 1 is for all unknown words.
+
+The automaton of a large corpus fits in no single task, and none needs it whole:
+each slice of texts asks for the counts of its own n-grams, builds the states
+and arcs that its texts can reach, and traverses them.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,260 +31,158 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .cells import buckets
-from .words import LOWER, hash_words, slices, text_bytes, word_spans
-
-ORDER = 7
-LIMIT = 1 << 22
-NEW = 8                    # weight of a context's distinct followers against its count
-STRETCH = 256
-END = 10
-SYMBOL = np.where(LOWER == 0, 1, LOWER).astype(np.uint8)   # 0 means no history
-SLICE = 6 << 20
-
-
-def stream(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(bytes, offsets): each text's words with blanks between, then a line feed."""
-    raw, offsets = text_bytes(column)
-    starts, ends, first = word_spans(raw, offsets)
-    size = ends - starts
-    out = np.full(int(size.sum()) + len(size), 32, np.uint8)
-    inside = np.repeat(starts - np.cumsum(size) + size, size) + np.arange(size.sum())
-    out[np.arange(size.sum()) + np.repeat(np.arange(len(size)), size)] = SYMBOL[raw[inside]]
-    until = np.append(0, np.cumsum(size + 1))
-    full = np.diff(first) > 0
-    out[until[first[1:][full]] - 1] = END
-    out = np.insert(out, until[first[1:][~full]], END)
-    return out, until[first] + np.append(0, np.cumsum(~full))
-
-
-def low_bytes(n: int) -> np.uint64:
-    """A mask of the last n bytes of a gram."""
-    return np.uint64((1 << 8 * n) - 1)
-
-
-def grams(text: np.ndarray) -> np.ndarray:
-    """At each byte, it and up to ORDER - 1 before it, back to its text's beginning."""
-    wide = np.concatenate([np.full(7, END, np.uint8), text])
-    packed = np.ndarray(len(text), ">u8", wide, strides=(1,)).astype(np.uint64) & low_bytes(ORDER)
-    ends = np.append(-1, np.flatnonzero(text == END))
-    for past in range(1, ORDER - 1):
-        at = ends[ends + past < len(text)] + past
-        packed[at] &= low_bytes(past + 1)
-    return packed
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(gram, n), once per task as long as its grams fit in memory."""
-    held = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    row = lambda x: pa.record_batch({"gram": pa.array(x[0].view(np.int64)), "n": pa.array(x[1])})
-    for batch in batches:
-        for part in slices(batch):
-            found, n = np.unique(grams(stream(part.column("text"))[0]), return_counts=True)
-            both, at = np.unique(np.concatenate([held[0], found]), return_inverse=True)
-            held = (both, np.bincount(at, np.concatenate([held[1], n])).astype(np.int64))
-            if len(both) > 3_000_000:
-                yield row(held)
-                held = (both[:0], held[1][:0])
-    yield row(held)
+from .steps import prepare_steps
+from .words import hash_words, mix, slices
+
+ORDER = 3
+PRIOR = 32.0               # weight of the shorter context's prediction, in occurrences
+STRETCH = 256              # tokens that one lane of a traversal covers
+END = np.uint64(0)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass
+class Grams:
+    """The distinct n-grams of some texts, and those that end at each token."""
+
+    hashes: np.ndarray         # sorted; odd for single tokens, even for longer n-grams
+    ids: np.ndarray            # [n - 1, token]: index of the n-gram, -1 where the text is too short
+    text: np.ndarray           # each token's text
+    ends: np.ndarray           # whether the token ends its text
+
+
+def grams(column: pa.Array) -> Grams:
+    """All n-grams of a text column with at least one row."""
+    words = hash_words(column)
+    size = words.counts() + 1
+    token = np.insert(words.hashes, words.first[1:], END)
+    text = np.repeat(np.arange(len(size)), size)
+    past = np.arange(len(token)) - (np.cumsum(size) - size)[text] + 1      # tokens before it, with the end before the text
+    rolled, keys = token, []
+    for n in range(ORDER):
+        if n:
+            rolled = np.append(END, rolled[:-1]) * _STEP + token
+        keys.append(mix(rolled + np.uint64(n))[past >= n] & ~np.uint64(1) | np.uint64(n == 0))
+    hashes, at = np.unique(np.concatenate(keys), return_inverse=True)
+    ids = np.full((ORDER, len(token)), -1, np.int32)
+    for n, found in enumerate(np.split(at, np.cumsum([len(k) for k in keys])[:-1])):
+        ids[n, past >= n] = found
+    return Grams(hashes, ids, text, past == size[text])
 
 
 @dataclass
 class Automaton:
-    """States, their failure arcs and weights, and all arcs in a hash table."""
-
-    fail: np.ndarray
-    backoff: np.ndarray
-    keys: np.ndarray           # state * 256 + byte, or -1
-    to: np.ndarray
-    weight: np.ndarray         # log10 probability
-
-    def slot(self, key: np.ndarray) -> np.ndarray:
-        return ((key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - len(self.keys).bit_length())).astype(np.int64)
-
-    def step(self, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(next states, log10 probabilities) of one symbol for each state."""
-        to, weight = np.zeros(len(state), np.int32), np.zeros(len(state), np.float32)
-        rows = None
-        key = state.astype(np.int64) * 256 + symbol
-        at = self.slot(key)
-        while True:
-            held = self.keys[at]
-            hit, none = held == key, held == -1
-            if rows is None:
-                rows = np.flatnonzero(~hit)
-                to[:], weight[:] = self.to[at], self.weight[at]
-                weight[rows] = 0
-                state, symbol = state[rows], symbol[rows]
-                key, at, none = key[rows], at[rows], none[rows]
-            else:
-                to[rows[hit]] = self.to[at[hit]]
-                weight[rows[hit]] += self.weight[at[hit]]
-                go = ~hit
-                rows, state, symbol, key, at, none = rows[go], state[go], symbol[go], key[go], at[go], none[go]
-            if not len(rows):
-                return to, weight
-            at = (at + 1) & (len(self.keys) - 1)
-            weight[rows[none]] += self.backoff[state[none]]
-            state = np.where(none, self.fail[state], state)
-            key = state.astype(np.int64) * 256 + symbol
-            at = np.where(none, self.slot(key), at)
-
-    def score(self, text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 probability of each text of a stream."""
-        lanes = -(-len(text) // STRETCH)
-        wide = np.full((ORDER - 1) + lanes * STRETCH, END, np.uint8)
-        wide[ORDER - 1:ORDER - 1 + len(text)] = text
-        found = np.zeros((STRETCH, lanes), np.float32)
-        state = np.zeros(lanes, np.int32)
-        for t in range(1 - ORDER, STRETCH):
-            state, weight = self.step(state, wide[t + ORDER - 1::STRETCH][:lanes])
-            if t >= 0:
-                found[t] = weight
-        total = np.append(0, np.cumsum(found.T.reshape(-1)[:len(text)], dtype=np.float64))
-        return np.diff(total[offsets])
-
-
-def build(tables: list[tuple[np.ndarray, np.ndarray]]) -> Automaton:
-    """The automaton of n-gram tables (sorted values, counts) of orders 1, 2, ..."""
-    contexts = [np.zeros(1, np.uint64)] + [np.unique(g >> np.uint64(8)) for g, _ in tables[1:]]
-    base = np.cumsum([0] + [len(c) for c in contexts])
-    fail, backoff = np.zeros(base[-1], np.int32), np.zeros(base[-1])
-    seen = max(1, int(tables[0][1].sum()))
-    chance = [np.full(256, 1 / 255)]
-    chance[0][0] = 0
-    keys, to, weight = [], [], []
-    for n, (gram, count) in enumerate(tables):
-        if n == 0:
-            own = np.zeros(256)
-            own[gram.astype(np.int64)] = count / (seen + NEW * len(gram))
-            gram, p = np.arange(256, dtype=np.uint64), own + (1 - own.sum()) * chance[0]
-            p[0] = 1e-30
-            state = np.zeros(256, np.int64)
-        else:
-            context = gram >> np.uint64(8)
-            state = np.searchsorted(contexts[n], context)
-            total = tables[n - 1][1][np.searchsorted(tables[n - 1][0], contexts[n])]
-            own = count / (total + NEW * np.bincount(state, minlength=len(total)))[state]
-            left = 1 - np.bincount(state, own, len(total))
-            p = own + left[state] * lower[np.searchsorted(lower_gram, gram & low_bytes(n))]
-            states = slice(base[n], base[n + 1])
-            backoff[states] = np.log10(left)
-            tail = contexts[n] & low_bytes(n - 1)
-            fail[states] = base[n - 1] + np.searchsorted(contexts[n - 1], tail)
-            state = state + base[n]
-        lower, lower_gram = p, gram
-        target = np.zeros(len(gram), np.int64)
-        for m in range(1, min(n + 1, len(contexts) - 1) + 1):       # the longest known context wins
-            tail = gram & low_bytes(m)
-            at = np.minimum(np.searchsorted(contexts[m], tail), max(len(contexts[m]) - 1, 0))
-            if len(contexts[m]):
-                target = np.where(contexts[m][at] == tail, base[m] + at, target)
-        keys.append(state * 256 + (gram & np.uint64(255)).astype(np.int64))
-        to.append(target)
-        weight.append(np.log10(p))
-    keys, to, weight = (np.concatenate(x) for x in (keys, to, weight))
-    size = 1 << max(10, int(2 * len(keys) - 1).bit_length())
-    out = Automaton(fail, backoff.astype(np.float32), np.full(size, -1, np.int64), np.zeros(size, np.int32), np.zeros(size, np.float32))
-    rows, at = np.arange(len(keys)), out.slot(keys)
-    while len(rows):
-        free = out.keys[at] == -1
-        _, first = np.unique(np.where(free, at, -1), return_index=True)
-        first = first[free[first]]
-        out.keys[at[first]], out.to[at[first]], out.weight[at[first]] = keys[rows[first]], to[rows[first]], weight[rows[first]]
-        rest = np.ones(len(rows), bool)
-        rest[first] = False
-        rows, at = rows[rest], (at[rest] + 1) & (size - 1)
-    return out
-
-
-def train(docs: DataFrame, text_col: str = "text") -> Automaton:
-    """A model of all texts of ``docs``; null texts count as empty."""
-    counted = (docs.select(F.col(text_col).alias("text")).mapInArrow(_count, "gram bigint, n bigint")
-               .groupBy("gram").agg(F.sum("n").alias("n")).checkpoint())
-    seen, tables = counted.agg(F.sum("n")).first()[0] or 0, []
-    for n in range(ORDER, 0, -1):
-        if n < ORDER:                        # shorter grams are counted from the table of the longer
-            last = F.col("gram").bitwiseAND(F.lit(int(low_bytes(n))))
-            counted = counted.groupBy(last.alias("gram")).agg(F.sum("n").alias("n")).checkpoint()
-        rows = (counted.where(F.shiftrightunsigned("gram", 8 * (n - 1)) != 0)        # has n bytes
-                .where(F.col("n") >= (seen / LIMIT if n > 1 else 0)).toArrow())
-        gram, count = (rows.column(c).to_numpy() for c in ("gram", "n"))
-        order = np.argsort(gram)
-        tables.append((gram[order].astype(np.uint64), count[order]))
-    return build(tables[::-1])
+    """The states and arcs that some texts can reach; a state is the index of its n-gram, -1 the empty one."""
+
+    known: np.ndarray          # whether the n-gram has an arc that leads to it
+    arc: np.ndarray            # log10 probability on that arc
+    fail: np.ndarray           # state that the failure arc leads to
+    price: np.ndarray          # log10 weight of the failure arc
+
+
+def build(found: Grams, count: np.ndarray, tokens: int, distinct: int) -> Automaton:
+    """The automaton for texts whose n-grams occur ``count`` times in the training corpus."""
+    chance, fail = np.zeros(len(count)), np.full(len(count), -1, np.int32)
+    single = found.ids[0]
+    chance[single] = (count[single] + 1) / (tokens + distinct + 1)
+    for n in range(1, ORDER):
+        here = np.flatnonzero(found.ids[n] >= 0)
+        gram, shorter = found.ids[n][here], found.ids[n - 1][here]
+        context = np.where(here > 0, found.ids[n - 1][here - 1], single[-1])     # before the first text stands an end
+        chance[gram] = (count[gram] + PRIOR * chance[shorter]) / (count[context] + PRIOR)
+        fail[gram] = shorter
+    return Automaton(count > 0, np.log10(chance), fail, np.log10(PRIOR / (count + PRIOR)))
+
+
+def traverse(found: Grams, model: Automaton) -> np.ndarray:
+    """log10 probability of each token, from left to right and many stretches side by side.
+
+    A state holds at most ORDER - 1 tokens, so a stretch starts that many before its own.
+    """
+    total = found.ids.shape[1]
+    lanes = -(-total // STRETCH)
+    lead = np.full((ORDER, ORDER - 1), found.ids[0, -1])           # nothing but ends before the first text
+    ids = np.concatenate([lead, found.ids, np.repeat(lead[:, :1], lanes * STRETCH - total, axis=1)], axis=1)
+    ends = np.concatenate([np.ones(ORDER - 1, bool), found.ends, np.ones(lanes * STRETCH - total, bool)])
+    weights = np.zeros((lanes, STRETCH))
+    state, length = np.full(lanes, -1), np.zeros(lanes, np.int64)
+    start = np.arange(lanes) * STRETCH
+    for t in range(ORDER - 1 + STRETCH):
+        at, price = start + t, np.zeros(lanes)
+        for _ in range(ORDER - 1):
+            stuck = (length > 0) & ~model.known[ids[length, at]]
+            price += np.where(stuck, model.price[state], 0)
+            state, length = np.where(stuck, model.fail[state], state), length - stuck
+        gram = ids[length, at]
+        if t >= ORDER - 1:
+            weights[:, t - ORDER + 1] = price + model.arc[gram]
+        length = np.where(model.known[gram], np.where(ends[at], 1, np.minimum(length + 1, ORDER - 1)), 0)
+        state = np.where(length > 0, ids[length - 1, at], -1)
+    return weights.reshape(-1)[:total]
 
 
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Slices with a number that is the same whenever the same scan runs."""
     k = 0
     for batch in batches:
-        for part in slices(batch, limit=SLICE):
+        for part in slices(batch):
             yield (part.column("partition")[0].as_py() << 32) + k, part
             k += 1
 
 
-def _vocabulary(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(distinct token hashes, token, text of each token); each text has an end token, hash 0."""
-    words = hash_words(part.column("text"))
-    rows = np.arange(len(part))
-    text = np.concatenate([np.repeat(rows, words.counts()), rows])
-    hashes, token = np.unique(np.concatenate([words.hashes, np.zeros(len(part), np.uint64)]), return_inverse=True)
-    return hashes, token, text
-
-
 def _ask(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Each slice's distinct tokens and their training counts, packed by bucket."""
+    """Each slice's n-grams and how often its training texts have them, by ranges of hashes."""
     for k, part in _numbered(batches):
-        hashes, token, text = _vocabulary(part)
-        learn = part.column("learn").to_numpy(zero_copy_only=False).astype(float)
-        n = np.bincount(token, learn[text]).astype(np.uint64)
-        to = (hashes % np.uint64(count)).astype(np.int32)
-        order = np.argsort(to, kind="stable")
-        table = np.column_stack([hashes, np.arange(len(hashes), dtype=np.uint64) << np.uint64(40) | n])[order]
-        cuts = np.flatnonzero(np.diff(to[order], prepend=-1))
-        yield pa.record_batch({"bucket": pa.array(to[order][cuts]), "slice": pa.array(np.full(len(cuts), k)),
-                               "entries": pa.array([x.tobytes() for x in np.split(table, cuts[1:])], pa.binary())})
+        found = grams(part.column("text"))
+        learn = part.column("learn").to_numpy(zero_copy_only=False).astype(float)[found.text]
+        n = sum(np.bincount(ids[ids >= 0], learn[ids >= 0], len(found.hashes)) for ids in found.ids).astype(np.uint32)
+        to = ((found.hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int32)
+        cuts = np.flatnonzero(np.diff(to, prepend=-1))
+        pieces = lambda x: pa.array([p.tobytes() for p in np.split(x, cuts[1:])], pa.binary())
+        yield pa.record_batch({"bucket": pa.array(to[cuts]), "slice": pa.array(np.full(len(cuts), k)),
+                               "grams": pieces(found.hashes), "counts": pieces(n)})
 
 
 def _answer(group: pa.Table) -> pa.Table:
-    """The corpus count of each slice's tokens, and the bucket's share of N and V."""
-    low = np.uint64((1 << 40) - 1)
-    tables = [np.frombuffer(x.as_buffer(), np.uint64).reshape(-1, 2) for c in group.column("entries").chunks for x in c]
-    table = np.concatenate(tables)
-    hashes, at = np.unique(table[:, 0], return_inverse=True)
-    total = np.bincount(at, (table[:, 1] & low).astype(float)).astype(np.uint64)
-    replies = np.split((table[:, 1] & ~low) | total[at], np.cumsum([len(t) for t in tables])[:-1])
+    """The corpus counts of each slice's n-grams, and the bucket's numbers of tokens and distinct tokens."""
+    arrays = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for c in group.column(name).chunks for x in c]
+    asked = arrays("grams", np.uint64)
+    hashes, at = np.unique(np.concatenate(asked), return_inverse=True)
+    total = np.bincount(at, np.concatenate(arrays("counts", np.uint32))).astype(np.uint64)
+    replies = np.split(total[at], np.cumsum([len(x) for x in asked])[:-1])
+    single = total[hashes & np.uint64(1) == 1]
     return pa.table({"slice": pa.array([*group.column("slice").to_pylist(), None], pa.int64()),
-                     "entries": pa.array([*(r.tobytes() for r in replies), None], pa.binary()),
-                     "tokens": pa.array([0] * len(replies) + [int(total.sum())], pa.int64()),
-                     "distinct": pa.array([0] * len(replies) + [int((total > 0).sum())], pa.int64())})
+                     "bucket": pa.array([*group.column("bucket").to_pylist(), None], pa.int32()),
+                     "counts": pa.array([*(zlib.compress(x.tobytes(), 1) for x in replies), None], pa.binary()),
+                     "tokens": pa.array([0] * len(replies) + [int(single.sum())], pa.int64()),
+                     "distinct": pa.array([0] * len(replies) + [int((single > 0).sum())], pa.int64())})
 
 
-def _texts(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    """Each slice's texts: ids, scores, and how often each has which token."""
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each slice as one value."""
     for k, part in _numbered(batches):
-        hashes, token, text = _vocabulary(part)
-        pairs, times = np.unique(token * len(part) + text, return_counts=True)
-        score = np.concatenate([model.value.score(*stream(p.column("text"))) for p in slices(part, limit=2 << 20)])
-        held = {"n": len(hashes), "id": part.column("id"), "learn": part.column("learn"), "score": score,
-                "per_token": np.bincount(pairs // len(part)).astype(np.uint16), "times": times.astype(np.uint32),
-                "text": (pairs % len(part)).astype(np.uint16)}
-        yield pa.record_batch({"slice": pa.array([k]), "texts": pa.array([pickle.dumps(held)], pa.binary())})
-
-
-def _finish(group: pa.Table) -> pa.Table:
-    held = pickle.loads(next(x for x in group.column("texts").to_pylist() if x is not None))
-    counts = np.zeros(held["n"])
-    for x in group.column("entries").to_pylist():
-        if x is not None:
-            reply = np.frombuffer(x, np.uint64)
-            counts[(reply >> np.uint64(40)).astype(np.int64)] = reply & np.uint64((1 << 40) - 1)
-    rows = len(held["id"])
-    count = np.repeat(counts, held["per_token"])
-    total = lambda x: np.bincount(held["text"], x * held["times"], rows)
-    return pa.table({"id": held["id"], "learn": held["learn"], "n_tokens": pa.array(total(1).astype(np.int64)),
-                     "n_known": pa.array(total(count > 0).astype(np.int64)), "logs": pa.array(total(np.log10(count + 1))),
-                     "score": pa.array(held["score"])})
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, part.schema) as out:
+            out.write_batch(part)
+        yield pa.record_batch({"slice": pa.array([k]), "texts": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+
+def _scores(tokens: int, distinct: int) -> Callable[[pa.Table], pa.Table]:
+    """Scores one slice's texts with the counts of their n-grams."""
+    def score(group: pa.Table) -> pa.Table:
+        rows = group.sort_by("bucket")
+        part = pa.ipc.open_stream(next(x for x in rows.column("texts").to_pylist() if x is not None)).read_all().combine_chunks()
+        count = np.concatenate([np.frombuffer(zlib.decompress(x), np.uint64)
+                                for x in rows.column("counts").to_pylist() if x is not None]).astype(float)
+        found = grams(part.column("text").combine_chunks())
+        total = lambda x: np.bincount(found.text, x, len(part))
+        single, size = count[found.ids[0]], np.bincount(found.text, minlength=len(part))
+        return pa.table({
+            "id": part.column("id"), "learn": part.column("learn"), "n_tokens": pa.array(size),
+            "n_known": pa.array(total(single > 0).astype(np.int64)),
+            "base_score": pa.array(total(np.log10(single + 1)) - size * np.log10(tokens + distinct + 1)),
+            "score": pa.array(total(traverse(found, build(found, count, tokens, distinct))))})
+    return score
 
 
 def scored(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -289,20 +193,21 @@ def scored(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: str =
     ``n_known`` tokens occur in the training texts; ``base_score`` is an
     add-one unigram model's log10 probability, ``score`` the automaton's.
     ``id_col`` must be an integer column; repeated rows each give a row.
+    ``docs`` is read twice and must come in the same order both times, as a
+    scan of files does; checkpoint the result of a shuffle first.
     """
+    spark = docs.sparkSession
+    prepare_steps(spark)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"),
-                       F.coalesce(learn, F.lit(False)).alias("learn"))
-    model = docs.sparkSession.sparkContext.broadcast(train(docs.where("learn")))
-    docs = docs.withColumn("partition", F.spark_partition_id())
-    counted = (docs.mapInArrow(partial(_ask, count=buckets(docs)), "bucket int, slice bigint, entries binary")
-               .groupBy("bucket").applyInArrow(_answer, "slice bigint, entries binary, tokens bigint, distinct bigint")
+                       F.coalesce(learn, F.lit(False)).alias("learn")).withColumn("partition", F.spark_partition_id())
+    counted = (docs.mapInArrow(partial(_ask, count=buckets(docs)), "bucket int, slice bigint, grams binary, counts binary")
+               .groupBy("bucket").applyInArrow(_answer, "slice bigint, bucket int, counts binary, tokens bigint, distinct bigint")
                .checkpoint())
     tokens, distinct = counted.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    texts = docs.mapInArrow(partial(_texts, model=model), "slice bigint, texts binary")
-    both = (counted.where("slice is not null").select("slice", "entries", F.lit(None).cast("binary").alias("texts"))
-            .union(texts.select("slice", F.lit(None).cast("binary"), "texts")))
-    rows = both.groupBy("slice").applyInArrow(
-        _finish, "id bigint, learn boolean, n_tokens bigint, n_known bigint, logs double, score double")
-    base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))
-    return rows.select(F.col("id").alias(id_col), "learn", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
-                       base.alias("base_score"), "score")
+    replies = counted.where("slice is not null").select("slice", "bucket", "counts", F.lit(None).cast("binary").alias("texts"))
+    texts = docs.mapInArrow(_texts, "slice bigint, texts binary").select(
+        "slice", F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("binary").alias("counts"), "texts")
+    rows = replies.union(texts).groupBy("slice").applyInArrow(
+        _scores(tokens, distinct), "id bigint, learn boolean, n_tokens bigint, n_known bigint, base_score double, score double")
+    return rows.select(F.col("id").alias(id_col), "learn", "n_tokens", "n_known",
+                       F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

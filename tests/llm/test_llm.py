@@ -297,14 +297,52 @@ def test_language_model_counts_and_probabilities(spark, near_copies):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(count[w] > 0 for w in t), total)
         assert math.isclose(r.base_score, sum(math.log10((count[w] + 1) / (total + kinds + 1)) for w in t), rel_tol=1e-9)
         assert r.score < 0
-    model = backoff_lm.train(docs.where("learn"))
-    for state in range(0, len(model.fail), max(1, len(model.fail) // 20)):
-        _, weight = model.step(np.full(255, state, np.int32), np.arange(1, 256))
-        assert math.isclose((10.0 ** weight.astype(float)).sum(), 1, rel_tol=1e-4)
-    long = pa.array([" ".join(near_copies[-1:] * 9), near_copies[-2]])
-    stream, at = backoff_lm.stream(long)
-    apart = [model.score(*backoff_lm.stream(long.slice(i, 1)))[0] for i in range(2)]
-    assert np.allclose(model.score(stream, at), apart)
+
+
+def backoff_chances(tokens, learn):
+    """A function (context, token) -> probability, from plain counts of texts that each begin after an end."""
+    count = Counter()
+    for t in (t for t, used in zip(tokens, learn) if used):
+        count.update((w,) for w in t)
+        count.update(zip(["\n", *t], t))
+        count.update(zip(["\n", *t], t, t[1:]))
+    total, kinds = (sum(f(n) for g, n in count.items() if len(g) == 1) for f in (int, bool))
+
+    def chance(context, w):
+        if not context:
+            return (count[w,] + 1) / (total + kinds + 1)
+        prior = backoff_lm.PRIOR
+        return (count[*context, w] + prior * chance(context[1:], w)) / (count[context] + prior)
+    return chance, {g[0] for g in count if len(g) == 1}
+
+
+def text_score(chance, t):
+    return sum(math.log10(chance(tuple(["\n", *t][max(0, i - 1):i + 1]), w)) for i, w in enumerate(t))
+
+
+def test_language_model_equals_plain_backoff(spark, near_copies):
+    tokens = [[*words(lower(t or "")), "\n"] for t in near_copies]
+    chance, known = backoff_chances(tokens, [i % 4 != 0 for i in range(len(tokens))])
+    for context in [(), ("\n",), tuple(tokens[-1][:2]), tuple(tokens[-1][3:5]), ("never", "seen")]:
+        assert math.isclose(sum(chance(context, w) for w in [*known, "never seen"]), 1, rel_tol=1e-9)
+    docs = table(spark, near_copies).withColumn("learn", F.col("doc_id") % 4 != 0)
+    for parts in (1, 5):
+        for r in backoff_lm.scored(docs.coalesce(1) if parts == 1 else docs.repartition(parts).checkpoint(), "learn").collect():
+            assert math.isclose(r.score, text_score(chance, tokens[r.doc_id]), rel_tol=1e-9)
+
+
+def test_language_model_keeps_rare_ngrams_of_a_large_corpus(spark):
+    rng = random.Random(5)
+    names = [f"{w}{i}" for w in WORDS for i in range(400)]
+    texts = [" ".join(rng.choices(names, k=3000)) for _ in range(400)]          # 1.2 million words, nearly all pairs unique
+    texts += texts[:2]
+    docs = table(spark, texts).withColumn("learn", F.col("doc_id") < 400)
+    tokens = [[*t.split(), "\n"] for t in texts]
+    chance, _ = backoff_chances(tokens, [i < 400 for i in range(len(texts))])
+    found = {r.doc_id: r for r in backoff_lm.scored(docs, "learn").collect()}
+    for i in (0, 7, 200, 401):
+        assert math.isclose(found[i].score, text_score(chance, tokens[i]), rel_tol=1e-9)
+    assert found[401].score == pytest.approx(found[1].score) and found[401].score > found[401].base_score
 
 
 def test_language_stage_uses_the_predicted_language(spark, data_dir):
