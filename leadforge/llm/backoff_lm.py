@@ -37,37 +37,76 @@ from .words import hash_words, mix, slices
 ORDER = 3
 PRIOR = 32.0               # weight of the shorter context's prediction, in occurrences
 STRETCH = 256              # tokens that one lane of a traversal covers
+SLICE = 4 << 20            # bytes of text whose n-grams a task holds at once
 END = np.uint64(0)
+LEARN, SINGLE = np.uint64(1), np.uint64(2)     # marks in an n-gram's hash: met in a training text, a single token
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
-class Grams:
-    """The distinct n-grams of some texts, and those that end at each token."""
+class Tokens:
+    """The tokens of some texts, and the hashes of the n-grams that end at them."""
 
-    hashes: np.ndarray         # sorted; odd for single tokens, even for longer n-grams
-    ids: np.ndarray            # [n - 1, token]: index of the n-gram, -1 where the text is too short
     text: np.ndarray           # each token's text
     ends: np.ndarray           # whether the token ends its text
+    at: list[np.ndarray]       # tokens at which an n-gram ends, for n = 1, 2, ...
+    hashes: list[np.ndarray]   # these n-grams' hashes
 
 
-def grams(column: pa.Array) -> Grams:
-    """All n-grams of a text column with at least one row."""
+def tokens_of(column: pa.Array) -> Tokens:
+    """Tokens and n-grams of a text column with at least one row."""
     words = hash_words(column)
     size = words.counts() + 1
     token = np.insert(words.hashes, words.first[1:], END)
     text = np.repeat(np.arange(len(size)), size)
     past = np.arange(len(token)) - (np.cumsum(size) - size)[text] + 1      # tokens before it, with the end before the text
-    rolled, keys = token, []
+    rolled, found = token, Tokens(text, past == size[text], [], [])
     for n in range(ORDER):
         if n:
             rolled = np.append(END, rolled[:-1]) * _STEP + token
-        keys.append(mix(rolled + np.uint64(n))[past >= n] & ~np.uint64(1) | np.uint64(n == 0))
-    hashes, at = np.unique(np.concatenate(keys), return_inverse=True)
-    ids = np.full((ORDER, len(token)), -1, np.int32)
-    for n, found in enumerate(np.split(at, np.cumsum([len(k) for k in keys])[:-1])):
-        ids[n, past >= n] = found
-    return Grams(hashes, ids, text, past == size[text])
+        found.at.append(np.flatnonzero(past >= n))
+        found.hashes.append(mix(rolled[found.at[n]] + np.uint64(n)) & ~(LEARN | SINGLE) | (np.uint64(0) if n else SINGLE))
+    return found
+
+
+@dataclass
+class Grams:
+    """The n-grams that end at each token, numbered in the order of their hashes."""
+
+    ids: np.ndarray            # [n - 1, token], -1 where the text is too short
+    text: np.ndarray
+    ends: np.ndarray
+
+
+def grams(column: pa.Array) -> Grams:
+    """The numbered n-grams of a text column with at least one row."""
+    found = tokens_of(column)
+    at = np.unique(np.concatenate(found.hashes), return_inverse=True)[1]
+    ids = np.full((ORDER, len(found.text)), -1, np.int32)
+    for n, part in enumerate(np.split(at, np.cumsum([len(x) for x in found.at])[:-1])):
+        ids[n, found.at[n]] = part
+    return Grams(ids, found.text, found.ends)
+
+
+def counted(column: pa.Array, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sorted hashes, counts) of all n-grams; only texts with ``learn`` count."""
+    found = tokens_of(column)
+    learn = learn.astype(np.uint64)[found.text]
+    keys = np.sort(np.concatenate([h | learn[at] for h, at in zip(found.hashes, found.at)]))
+    first = np.flatnonzero(np.diff(keys & ~LEARN, prepend=~np.uint64(0)))
+    return keys[first] & ~LEARN, np.add.reduceat(keys & LEARN, first)
+
+
+def pack(x: np.ndarray) -> bytes:
+    """Unsigned integers in as few bytes as the largest needs; all lowest bytes first, so that they compress well."""
+    wide = (int(x.max(initial=1)).bit_length() + 7) // 8
+    return bytes([wide]) + x.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :wide].T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    out = np.zeros(((len(data) - 1) // data[0], 8), np.uint8)
+    out[:, :data[0]] = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1).T
+    return out.view("<u8").reshape(-1)
 
 
 @dataclass
@@ -125,35 +164,37 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
     """Slices with a number that is the same whenever the same scan runs."""
     k = 0
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, limit=SLICE):
             yield (part.column("partition")[0].as_py() << 32) + k, part
             k += 1
 
 
 def _ask(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Each slice's n-grams and how often its training texts have them, by ranges of hashes."""
+    """Each slice's n-grams and how often its training texts have them, by ranges of hashes.
+
+    Sorted hashes lie close together, so their differences take fewer bytes.
+    """
     for k, part in _numbered(batches):
-        found = grams(part.column("text"))
-        learn = part.column("learn").to_numpy(zero_copy_only=False).astype(float)[found.text]
-        n = sum(np.bincount(ids[ids >= 0], learn[ids >= 0], len(found.hashes)) for ids in found.ids).astype(np.uint32)
-        to = ((found.hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int32)
+        hashes, n = counted(part.column("text"), part.column("learn").to_numpy(zero_copy_only=False))
+        to = ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int32)
         cuts = np.flatnonzero(np.diff(to, prepend=-1))
-        pieces = lambda x: pa.array([p.tobytes() for p in np.split(x, cuts[1:])], pa.binary())
         yield pa.record_batch({"bucket": pa.array(to[cuts]), "slice": pa.array(np.full(len(cuts), k)),
-                               "grams": pieces(found.hashes), "counts": pieces(n)})
+                               "first": pa.array(hashes[cuts].view(np.int64)),
+                               "steps": pa.array([pack(np.diff(x)) for x in np.split(hashes, cuts[1:])], pa.binary()),
+                               "counts": pa.array([pack(x) for x in np.split(n, cuts[1:])], pa.binary())})
 
 
 def _answer(group: pa.Table) -> pa.Table:
     """The corpus counts of each slice's n-grams, and the bucket's numbers of tokens and distinct tokens."""
-    arrays = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for c in group.column(name).chunks for x in c]
-    asked = arrays("grams", np.uint64)
+    asked = [np.cumsum(np.append(np.uint64(first % 2 ** 64), unpack(steps)), dtype=np.uint64)
+             for first, steps in zip(group.column("first").to_pylist(), group.column("steps").to_pylist())]
     hashes, at = np.unique(np.concatenate(asked), return_inverse=True)
-    total = np.bincount(at, np.concatenate(arrays("counts", np.uint32))).astype(np.uint64)
+    total = np.bincount(at, np.concatenate([unpack(x) for x in group.column("counts").to_pylist()])).astype(np.uint64)
     replies = np.split(total[at], np.cumsum([len(x) for x in asked])[:-1])
-    single = total[hashes & np.uint64(1) == 1]
+    single = total[hashes & SINGLE > 0]
     return pa.table({"slice": pa.array([*group.column("slice").to_pylist(), None], pa.int64()),
                      "bucket": pa.array([*group.column("bucket").to_pylist(), None], pa.int32()),
-                     "counts": pa.array([*(zlib.compress(x.tobytes(), 1) for x in replies), None], pa.binary()),
+                     "counts": pa.array([*(zlib.compress(pack(x), 1) for x in replies), None], pa.binary()),
                      "tokens": pa.array([0] * len(replies) + [int(single.sum())], pa.int64()),
                      "distinct": pa.array([0] * len(replies) + [int((single > 0).sum())], pa.int64())})
 
@@ -172,7 +213,7 @@ def _scores(tokens: int, distinct: int) -> Callable[[pa.Table], pa.Table]:
     def score(group: pa.Table) -> pa.Table:
         rows = group.sort_by("bucket")
         part = pa.ipc.open_stream(next(x for x in rows.column("texts").to_pylist() if x is not None)).read_all().combine_chunks()
-        count = np.concatenate([np.frombuffer(zlib.decompress(x), np.uint64)
+        count = np.concatenate([unpack(zlib.decompress(x))
                                 for x in rows.column("counts").to_pylist() if x is not None]).astype(float)
         found = grams(part.column("text").combine_chunks())
         total = lambda x: np.bincount(found.text, x, len(part))
@@ -200,11 +241,13 @@ def scored(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: str =
     prepare_steps(spark)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn")).withColumn("partition", F.spark_partition_id())
-    counted = (docs.mapInArrow(partial(_ask, count=buckets(docs)), "bucket int, slice bigint, grams binary, counts binary")
+    asked = docs.mapInArrow(partial(_ask, count=buckets(docs)),
+                            "bucket int, slice bigint, first bigint, steps binary, counts binary")
+    answers = (asked
                .groupBy("bucket").applyInArrow(_answer, "slice bigint, bucket int, counts binary, tokens bigint, distinct bigint")
                .checkpoint())
-    tokens, distinct = counted.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    replies = counted.where("slice is not null").select("slice", "bucket", "counts", F.lit(None).cast("binary").alias("texts"))
+    tokens, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    replies = answers.where("slice is not null").select("slice", "bucket", "counts", F.lit(None).cast("binary").alias("texts"))
     texts = docs.mapInArrow(_texts, "slice bigint, texts binary").select(
         "slice", F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("binary").alias("counts"), "texts")
     rows = replies.union(texts).groupBy("slice").applyInArrow(
