@@ -9,6 +9,10 @@ splits it.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,3 +164,44 @@ def near_miss_list_names(profile: DataFrame, lists: DataFrame) -> DataFrame:
             .join(accounts, "_key", "inner")
             .select("list_name", "name", F.col("_acc.name").alias("account_name"),
                     F.col("_acc.id").alias("id")))
+
+
+#: Unicode's white space characters.
+WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+
+
+def company_key(name: str | None) -> str | None:
+    """What spellings and branches of one company share.
+
+    The name in Unicode form NFKC and lower case, without white space and
+    without one closing part in brackets, unless that is the whole name.
+    """
+    if name is None:
+        return None
+    key = WHITE_SPACE.sub("", unicodedata.normalize("NFKC", name).lower())
+    bracket = key.rfind("(")
+    return key[:bracket] if key.endswith(")") and bracket > 0 else key
+
+
+def with_company_key(df: DataFrame) -> DataFrame:
+    """Add ``company_key``; Spark has no function for Unicode forms, so names pass through Arrow."""
+    @F.pandas_udf("string")
+    def keys(names: pd.Series) -> pd.Series:
+        return names.map(company_key, na_action="ignore")
+
+    return df.withColumn("company_key", keys("name"))
+
+
+def members_among(candidates: DataFrame, lists: DataFrame) -> DataFrame:
+    """Candidates whose company is a member under this or another name: id, name, members, member_name.
+
+    ``members`` counts the member names of the company; ``member_name`` is the
+    account's own name if it is one, else the first of them.  Member names are
+    reduced to one row per company before they meet the candidates.
+    """
+    names = lists.filter(F.col("list_name").isin(PAID, LATEST) & F.col("name").isNotNull()).select("name").distinct()
+    companies = (with_company_key(names).filter("company_key != ''").groupBy("company_key")
+                 .agg(F.count(F.lit(1)).alias("members"), F.min("name").alias("_first")))
+    own = names.withColumn("_own", F.col("name"))
+    return (with_company_key(candidates.select("id", "name")).join(companies, "company_key").join(own, "name", "left")
+            .select("id", "name", "members", F.coalesce("_own", "_first").alias("member_name")))

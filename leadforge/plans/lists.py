@@ -122,3 +122,9 @@ NEAR_MISS_LIST_NAMES_SQL = with_sql(
     "a AS (SELECT " + _norm_sql("name") + " AS k, min(id) AS id, arg_min(name, id) AS account_name "
     "FROM profile GROUP BY 1)") + (
     "SELECT e.list_name, e.name, a.account_name, a.id FROM e JOIN a ON a.k = " + _norm_sql("e.name"))
+
+
+def members_among_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts still to be called whose company already is a member, under this or another spelling or branch."""
+    inp = Inputs(spark, root)
+    return ls.members_among(ls.candidate_pool(inp.profile, inp.t.name_lists, inp.t.accounts), inp.t.name_lists)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import history as hs
+from ..operators import uplift as up
 from ..operators.ranking import by_score_then_id
 from ..operators.lists import unambiguous_accounts
 from ..operators.prep import auc_rank_sum
@@ -67,3 +68,19 @@ def rolling_campaign_backtest(spark: SparkSession, root: str, out: str | None =
         rows.append((p, sum(sizes[q][0] for q in sizes if q < p), *sizes[p],
                      *((listed[p]["n"], listed[p]["hits"]) if p in listed else (0, 0)), auc))
     return spark.createDataFrame(rows, BACKTEST_SCHEMA)
+
+
+def campaign_uplift(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whether calling makes accounts buy: buyers among called accounts and among equally promising uncalled ones.
+
+    Writes ``accounts`` (the compared rows with their fifth), ``feature_balance``
+    (how called and uncalled accounts differ) and returns the written ``uplift``.
+    """
+    folder, inp = run_folder(spark, "campaign_uplift", out), Inputs(spark, root)
+    rows = write_table(up.with_calls(period_training_table(spark, root), unambiguous_accounts(inp.profile), inp.t.sent_lists),
+                       f"{folder}/candidates")
+    sizes = {r["period"]: (r["n"], r["called"]) for r in rows.groupBy("period").agg(
+        F.count("*").alias("n"), F.sum("called").alias("called")).collect()}
+    placed = write_table(up.with_fifth(up.call_probabilities(rows, sizes), sizes), f"{folder}/accounts")
+    write_table(up.feature_balance(placed), f"{folder}/feature_balance")
+    return write_table(up.uplift(placed), f"{folder}/uplift")
