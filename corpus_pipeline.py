@@ -65,8 +65,8 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def _small(rows: DataFrame) -> DataFrame:
-    """A written table of two numbers a row, to be broadcast if it has at most 2,000,000 rows (32 MB)."""
-    return F.broadcast(rows) if rows.count() <= 2_000_000 else rows
+    """A written table of two numbers a row, to be broadcast if it has at most 1,000,000 rows (16 MB)."""
+    return F.broadcast(rows) if rows.count() <= 1_000_000 else rows
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

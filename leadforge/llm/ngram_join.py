@@ -57,9 +57,10 @@ def _frequent(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
         for part in slices(batch):
             words = hash_words(part.column("text"))
             grams, _ = shingles(words, k)
-            n = np.concatenate([np.bincount(_slot(x), minlength=SLOTS) for x in (words.hashes, grams)])
-            hot = np.flatnonzero(n >= np.repeat([3, 8 * (1 + len(grams) / SLOTS)], SLOTS))
-            yield pa.record_batch({"slot": pa.array(hot, pa.int64()), "n": pa.array(n[hot], pa.int64())})
+            for first, hashes, least in ((0, words.hashes, 3), (SLOTS, grams, 8 * (1 + len(grams) / SLOTS))):
+                n = np.bincount(_slot(hashes), minlength=SLOTS)
+                hot = np.flatnonzero(n >= least)
+                yield pa.record_batch({"slot": pa.array(hot + first, pa.int64()), "n": pa.array(n[hot], pa.int64())})
 
 
 def rarity_order(docs: DataFrame, k: int) -> np.ndarray:
@@ -104,7 +105,7 @@ def class_sizes(sets: list[np.ndarray]) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch], k: int, level) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, limit=2 << 20):
             sets, keys = _sets(part.column("text"), k, level.value)
             bits = np.packbits((class_sizes(sets) & 1).astype(np.uint8)).view(np.int64)
             at = np.arange(len(sets) + 1, dtype=np.int32) * (OUTLINE // 64)
@@ -117,7 +118,7 @@ def _regions(batches: Iterator[pa.RecordBatch], k: int, level, num: int, den: in
              count: int) -> Iterator[pa.RecordBatch]:
     """Each distinct set of a slice in the regions of its wide window; its key is odd in those of its window."""
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, limit=2 << 20):
             sets, keys = _sets(part.column("text"), k, level.value)
             _, once = np.unique(keys, return_index=True)
             once = [i for i in once if keys[i]]
@@ -141,11 +142,11 @@ def _members(batches: Iterator[pa.RecordBatch], k: int, level) -> Iterator[pa.Re
                                    "outline": pa.ListArray.from_arrays(pa.array(cuts), pa.array(class_sizes(sets).astype(np.int32)))})
 
 
-def rows_with_ids(df: DataFrame, ids: DataFrame, key: str, small: int = 4_000_000) -> DataFrame:
+def rows_with_ids(df: DataFrame, ids: DataFrame, key: str, small: int = 1_000_000) -> DataFrame:
     """The rows of ``df`` whose key is in ``ids``, a written table of distinct keys.
 
-    Up to ``small`` keys (32 MB) are broadcast, so the texts stay where they
-    are; more are joined by a shuffle.
+    Up to ``small`` keys are broadcast (about 60 MB as a hash table), so the
+    texts stay where they are; more are joined by a shuffle.
     """
     return df.join(F.broadcast(ids) if ids.count() <= small else ids, key, "left_semi")
 

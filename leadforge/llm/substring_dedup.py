@@ -25,7 +25,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .cells import PACKED, buckets, pack, shared
@@ -38,6 +38,8 @@ SHINGLE = 5
 HALF = 11                                  # shingles before and after the smallest
 PARAGRAPH = 2 * HALF + SHINGLE - 1         # words
 REACH = 2 * HALF                           # words
+EDGE = 8 * REACH + 48                      # bytes of a place with the words around it
+LIGHT = 32 << 20                           # bytes that may be broadcast
 
 
 def _smallest(values: np.ndarray, inside: np.ndarray) -> np.ndarray:
@@ -77,7 +79,7 @@ def paragraphs(column: pa.Array, bands: int) -> Iterator[tuple[np.ndarray, ...]]
 
 def _entries(batches: Iterator[pa.RecordBatch], bands: int, count: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, limit=2 << 20):
             ids = part.column("id").to_numpy(zero_copy_only=False)
             key, row, start, content = (np.concatenate(x) for x in zip(*paragraphs(part.column("text"), bands)))
             yield from pack(key, [ids[row].astype(np.int64).view(np.uint64), start, content], count)
@@ -187,7 +189,7 @@ def _around(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, start: np.nda
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(component, before, after) for the places of each text."""
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, limit=2 << 20):
             words, places = hash_words(part.column("text")), part.column("places")
             row = np.repeat(np.arange(len(part)), places.value_lengths().to_numpy())
             start, component = places.flatten().flatten()
@@ -196,9 +198,14 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 name: pa.array([x.tobytes() for x in side], pa.binary()) for name, side in zip(("before", "after"), around)})
 
 
-def _beside(docs: DataFrame, marks: DataFrame, on) -> DataFrame:
-    """All of ``docs`` with their marks; few marks are broadcast, so the texts stay where they are."""
-    return docs.join(F.broadcast(marks) if marks.count() <= 500_000 else marks, on, "left")
+def _beside(docs: DataFrame, marks: DataFrame, on, size: Column) -> DataFrame:
+    """All of ``docs`` with their marks, each of about ``size`` bytes.
+
+    Up to LIGHT bytes are broadcast, so the texts stay where they are; more
+    would fill the driver, so they are joined by a shuffle.
+    """
+    total = marks.agg(F.sum(size)).first()[0] or 0
+    return docs.join(F.broadcast(marks) if total <= LIGHT else marks.hint("merge"), on, "left")
 
 
 def _removals(docs: DataFrame, **options) -> DataFrame:
@@ -222,9 +229,9 @@ def _removals(docs: DataFrame, **options) -> DataFrame:
               .groupBy("component", "id").agg(F.array_distinct(F.array(F.min("start"), F.max("start"))).alias("start"))
               .select("id", "component", F.explode("start").alias("start"))
               .groupBy("id").agg(F.collect_list(F.struct("start", "component")).alias("places")).checkpoint())
-    around = (_beside(docs, places, "id").where("places is not null").select("text", "places")
+    around = (_beside(docs, places, "id", 64 + 40 * F.size("places")).where("places is not null").select("text", "places")
               .mapInArrow(_surroundings, "component bigint, before binary, after binary").distinct().checkpoint())
-    edges = (edges.join(F.broadcast(around) if around.count() <= 200_000 else around, "component")
+    edges = (edges.join(F.broadcast(around) if around.count() * EDGE <= LIGHT else around, "component")
              .select("id", "start", F.struct("start", F.when(F.col("left"), F.col("before")).alias("before"),
                                              F.when(F.col("right"), F.col("after")).alias("after")).alias("edge")))
     return (gone.select("id", "start", F.lit(None).alias("edge")).unionByName(edges).groupBy(F.col("id").alias("_repeat_id"))
@@ -269,5 +276,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     even when their whole text goes (it is then empty); null texts stay null.
     """
     marks = _removals(_texts(docs, id_col, text_col), **options)
-    joined = _beside(docs, marks, F.col(id_col).cast("bigint") == F.col("_repeat_id")).drop("_repeat_id")
+    size = 64 + 8 * F.size("_repeat_starts") + EDGE * F.size("_repeat_edges")
+    joined = _beside(docs, marks, F.col(id_col).cast("bigint") == F.col("_repeat_id"), size).drop("_repeat_id")
     return joined.mapInArrow(partial(_cut, text_col=text_col), docs.schema)

@@ -66,6 +66,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE) -> I
         end = max(row + 1, int(np.searchsorted(at, at[row] + limit, side="right")) - 1)
         yield batch.slice(row, end - row)
         row = end
+    pa.default_memory_pool().release_unused()      # several workers share the memory of one executor
 
 
 @dataclass

@@ -130,6 +130,17 @@ def test_repeated_passages_go_as_a_whole(spark):
         assert not Counter(after[i]) - Counter(kept.split()) and len(kept.split()) - len(after[i]) <= 5
 
 
+def test_few_documents_with_many_repeats_are_not_broadcast(spark, capsys, monkeypatch):
+    marks = spark.range(20).select("id", F.sequence(F.lit(0), F.lit(300_000)).alias("starts"))
+    substring_dedup._beside(spark.range(50), marks, "id", 8 * F.size("starts")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    passage = " ".join(prose(810, 80))
+    docs = table(spark, [f"{' '.join(prose(s, 40))} {passage}" for s in range(820, 825)] + [None, ""])
+    broadcast = {r.doc_id: r.text for r in substring_dedup.without_repeats(docs).collect()}
+    monkeypatch.setattr(substring_dedup, "LIGHT", 0)
+    assert {r.doc_id: r.text for r in substring_dedup.without_repeats(docs).collect()} == broadcast
+
+
 def test_common_parts_are_those_of_similar_paragraphs():
     rng, rows = random.Random(3), []
     for _ in range(150):
