@@ -113,8 +113,7 @@ def leaf_encoder(model: PipelineModel, features, out: str = "stacked_features"):
 
     def encode(df: DataFrame) -> DataFrame:
         leaves = model.transform(df).drop("features", "rawPrediction", "probability", "prediction")
-        for i, c in enumerate(leaf_cols):
-            leaves = leaves.withColumn(c, vector_to_array(F.col("leaves"))[i])
+        leaves = leaves.withColumns({c: vector_to_array(F.col("leaves"))[i] for i, c in enumerate(leaf_cols)})
         ohe = OneHotEncoder(inputCols=leaf_cols, outputCols=hot_cols, dropLast=False,
                             handleInvalid="error")
         fitted = ohe.fit(leaves.sparkSession.createDataFrame(
@@ -200,15 +199,14 @@ def cross_validate(folded: DataFrame, fit_and_score, params: list[dict], k: int
                    label: str = "label", parallelism: int = 1) -> list[dict]:
     """Mean fold accuracy and AUC per parameter draw.
 
-    ``fit_and_score(train, test, params)`` returns the test rows with
-    ``probability`` and ``label``.  With ``parallelism > 1`` the (draw, fold)
-    fits are submitted from several threads; that pays off when each fit is
-    large enough to leave the cluster idle, while small fits are limited by
-    job scheduling and run best one at a time.
+    ``fit_and_score(fold, test, params)`` returns the fold's test rows with
+    ``probability`` and ``label``.  Up to ``parallelism`` (draw, fold) fits
+    run at once: the jobs of one fit follow each other, and on small training
+    sets each has a single task.
     """
     def one(task):
         i, f = task
-        scored = fit_and_score(folded.filter(F.col("fold") != f), folded.filter(F.col("fold") == f), params[i])
+        scored = fit_and_score(f, folded.filter(F.col("fold") == f), params[i])
         return i, quality(scored, "probability", label)
 
     tasks = [(i, f) for i in range(len(params)) for f in range(k)]

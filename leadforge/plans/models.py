@@ -241,40 +241,45 @@ def tree_count_selection(spark: SparkSession, root: str, out: str | None = None,
 
 # -------------------------------------------------------------------- search
 
+AT_ONCE = 8            # fits that run at the same time
+
+
 def _search(train: DataFrame, n_draws: int, folds: int, seed: int):
     """Random search over tree settings, then over logistic settings stacked on
     the best trees; returns (results, best tree params, best logistic params, rows).
 
-    For the logistic draws the trees and the leaf encoding of each fold are
-    fitted once and cached, so only the logistic model is refitted per draw.
+    The logistic draws use the trees that the best tree settings gave for each
+    fold, and its leaf encoding is cached, so only the logistic model is
+    refitted per draw.
     """
     folded = md.stable_layout(pp.stratified_folds(train, folds, "label", "id", seed))
     n = folded.count()
+    weighted = [pp.class_weights(folded.filter(F.col("fold") != f)) for f in range(folds)]
+    fitted = {}
 
-    def trees(tr, te, p):
-        return md.score(md.fit_gbt(pp.class_weights(tr), MODEL_FEATURES, **p), te, ("id", "label"))
+    def trees(f, te, p):
+        model = fitted[f, json.dumps(p)] = md.fit_gbt(weighted[f], MODEL_FEATURES, **p)
+        return md.score(model, te, ("id", "label"))
 
     tree_draws = md.draw_params(md.TREE_SPACE, n_draws, seed)
-    tree_res = md.cross_validate(folded, trees, tree_draws, folds)
+    tree_res = md.cross_validate(folded, trees, tree_draws, folds, parallelism=AT_ONCE)
     top_tree = max(tree_res, key=lambda r: (r["accuracy"] or 0.0, -r["draw"]))
     best_tree = top_tree["params"]
 
     def encode_fold(f):
-        w = pp.class_weights(folded.filter(F.col("fold") != f))
-        enc = md.leaf_encoder(md.fit_gbt(w, MODEL_FEATURES, **best_tree), MODEL_FEATURES)
-        return f, (enc(w).cache(), enc(folded.filter(F.col("fold") == f)).cache())
+        enc = md.leaf_encoder(fitted[f, json.dumps(best_tree)], MODEL_FEATURES)
+        return f, (enc(weighted[f]).cache(), enc(folded.filter(F.col("fold") == f)).cache())
 
     with ThreadPoolExecutor(max_workers=folds) as pool:
         encoded = dict(pool.map(encode_fold, range(folds)))
 
-    def stacked(_tr, te, p):
-        f = te.select("fold").first()["fold"]
+    def stacked(f, _te, p):
         tr_enc, te_enc = encoded[f]
         lr = md.fit_stacked_encoded(tr_enc, **md.logistic_args(p, n))
         return md.positive_probability(lr.transform(te_enc)).select("id", "label", "probability")
 
     lr_draws = md.draw_params(md.LOGISTIC_SPACE, n_draws, seed + 1)
-    lr_res = md.cross_validate(folded, stacked, lr_draws, folds)
+    lr_res = md.cross_validate(folded, stacked, lr_draws, folds, parallelism=AT_ONCE)
     top_lr = max(lr_res, key=lambda r: (r["accuracy"] or 0.0, -r["draw"]))
     best_lr = top_lr["params"]
     results = ([("trees", r["draw"], json.dumps(r["params"], sort_keys=True), r["accuracy"], r["auc"],

@@ -153,6 +153,27 @@ def test_propensity_search_reports_every_draw(spark, data_dir):
     assert md.draw_params(md.TREE_SPACE, 2, 7) == md.draw_params(md.TREE_SPACE, 2, 7)
 
 
+def test_search_fits_each_draw_and_fold_once_and_several_together(spark, monkeypatch):
+    fit, running, seen = md.fit_gbt, [], []
+
+    def counted(*args, **settings):
+        running.append(1)
+        seen.append(len(running))
+        try:
+            return fit(*args, **settings)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(md, "fit_gbt", counted)
+    monkeypatch.setitem(md.TREE_SPACE, "max_iter", [3])
+    value = lambda i: F.pmod(F.xxhash64("id", F.lit(i)), F.lit(100)).cast("double")
+    train = spark.range(60).select("id", (F.col("id") % 2).cast("int").alias("label"),
+                                   *[value(i).alias(c) for i, c in enumerate(MODEL_FEATURES)])
+    results, _, _, n = models._search(train, 1, 3, 0)
+    assert n == 60 and [r[0] for r in results] == ["trees", "stacked"]
+    assert len(seen) == 3 and max(seen) > 1
+
+
 def test_propensity_call_list_follows_quota_and_routing(spark, data_dir, scratch):
     small = folder(data_dir, "sf0.01")
     rows = models.propensity_call_list(spark, small, out=scratch, n_draws=1, folds=3,
