@@ -300,7 +300,7 @@ def propensity_search(spark: SparkSession, root: str, n_draws: int = 3, folds: i
                       seed: int = 0) -> DataFrame:
     """Seeded random search with stratified folds: accuracy and AUC per
     draw; ``chosen`` marks the settings that the final models use."""
-    train = _old_training(Inputs(spark, root))
+    train = _old_of(stored_tables(Inputs(spark, root), run_folder(spark, "propensity_search")))
     results, _, _, _ = _search(train, n_draws, folds, seed)
     train.unpersist()
     return spark.createDataFrame(results, SEARCH_SCHEMA)
