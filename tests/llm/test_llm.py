@@ -20,7 +20,7 @@ import corpus_pipeline
 from conftest import folder
 from leadforge.llm import (
     backoff_lm, chat_format, decontamination, language_id, ngram_join, quality_rules, sentencepiece_codec, sharding,
-    substring_dedup, warc,
+    steps, substring_dedup, warc,
 )
 from leadforge.llm.components import components
 from leadforge.llm.queries import tokenizer_model
@@ -141,6 +141,12 @@ def test_few_documents_with_many_repeats_are_not_broadcast(spark, capsys, monkey
     assert {r.doc_id: r.text for r in substring_dedup.without_repeats(docs).collect()} == broadcast
 
 
+def test_similar_documents_leave_no_shuffle_files(spark):
+    spark.conf.set(steps.CLEANUP, "false")
+    ngram_join.linked_documents(table(spark, ["one two three four", "one two three four"]))
+    assert spark.conf.get(steps.CLEANUP) == "true"
+
+
 def test_common_parts_are_those_of_similar_paragraphs():
     rng, rows = random.Random(3), []
     for _ in range(150):
