@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from .cells import PACKED, buckets, pack, shared
 from .components import components
-from .ngram_join import rows_with_ids
 from .steps import prepare_steps
 from .words import _STEP, hash_words, mix, shingles, slices, text_bytes, word_spans
 
@@ -119,20 +118,22 @@ def common_parts(words: np.ndarray, grams: np.ndarray, similarity: float) -> Ite
             yield part, held
 
 
-def _contents(batches: Iterator[pa.RecordBatch], bands: int, similarity: float) -> Iterator[pa.RecordBatch]:
-    """(content, parts): the hashes by which each paragraph meets similar ones."""
+def _parts(batches: Iterator[pa.RecordBatch], bands: int, similarity: float, count: int) -> Iterator[pa.RecordBatch]:
+    """Packed hashes by which the paragraphs listed in ``contents`` meet similar ones."""
     for batch in batches:
         for part in slices(batch, limit=1 << 20):
             words = hash_words(part.column("text"))
             grams, first = shingles(words, SHINGLE)
             _, row, start, content = (np.concatenate(x) for x in zip(*paragraphs(part.column("text"), bands)))
             content, once = np.unique(content, return_index=True)
-            row, start = row[once], start[once]
+            asked = np.isin(content, part.column("contents").flatten().to_numpy().view(np.uint64))
+            content, row, start = content[asked], row[once[asked]], start[once[asked]]
             wide = words.hashes[(words.first[row] + start)[:, None] + np.arange(PARAGRAPH)]
-            for rows, parts in common_parts(wide, grams[(first[row] + start)[:, None] + np.arange(2 * HALF)], similarity):
-                at = np.arange(len(rows) + 1, dtype=np.int32) * parts.shape[1]
-                yield pa.record_batch({"content": pa.array(content[rows].view(np.int64)), "parts": pa.ListArray.from_arrays(
-                    pa.array(at), pa.array(parts.reshape(-1).view(np.int64)))})
+            for rows, held in common_parts(wide, grams[(first[row] + start)[:, None] + np.arange(2 * HALF)], similarity):
+                held = np.sort(held, axis=1)
+                new = np.ones(held.shape, bool)
+                new[:, 1:] = held[:, 1:] != held[:, :-1]
+                yield from pack(held[new], [np.repeat(content[rows], new.sum(1))], count)
 
 
 def _clustered(docs: DataFrame, bands: int = 2, similarity: float = 0.8) -> DataFrame:
@@ -141,24 +142,26 @@ def _clustered(docs: DataFrame, bands: int = 2, similarity: float = 0.8) -> Data
     found = shared(docs.mapInArrow(partial(_entries, bands=bands, count=buckets(docs)), PACKED),
                    ["id", "start", "content"]).checkpoint()
 
-    contents = found.groupBy("cell", "content").agg(F.min("id").alias("id")).checkpoint()      # copies count once from here
+    contents = (found.groupBy("cell", "content").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+                .checkpoint())                                                          # copies count once from here
     several = contents.groupBy("cell").agg((F.min("content") < F.max("content")).alias("several")).where("several")
-    holders = (contents.join(several, "cell", "left_semi").groupBy("content").agg(F.min("id").alias("id")).checkpoint())
-    ends = holders.select("content")
-    held = rows_with_ids(docs, holders.select("id").distinct().checkpoint(), "id").mapInArrow(
-        partial(_contents, bands=bands, similarity=similarity), "content bigint, parts array<bigint>")
-    parts = (rows_with_ids(held, ends, "content").dropDuplicates(["content"])
-             .select("content", F.explode(F.array_distinct("parts")).alias("part")).checkpoint())
-    lowest = parts.groupBy("part").agg(F.min("content").alias("b"), F.max("content").alias("top")).where("b <> top")
-    links = parts.join(lowest, "part").where("content <> b").select(F.col("content").alias("a"), "b")
+    asked = (contents.join(several, "cell", "left_semi").groupBy("content").agg(F.min("id").alias("id"))
+             .groupBy("id").agg(F.collect_list("content").alias("contents")).checkpoint())
+    parts = shared(_beside(docs, asked, "id", 64 + 8 * F.size("contents")).where("contents is not null").select("text", "contents")
+                   .mapInArrow(partial(_parts, bands=bands, similarity=similarity, count=buckets(docs)), PACKED),
+                   ["content"]).checkpoint()
+    lowest = parts.groupBy("cell").agg(F.min("content").alias("b"), F.max("content").alias("top")).where("b <> top")
+    links = parts.join(lowest, "cell").where("content <> b").select(F.col("content").alias("a"), "b")
     cluster = components(links)
 
-    spots = (found.select("id", "start", "content").distinct()
-             .join(cluster.withColumnRenamed("node", "content"), "content", "left")
-             .withColumn("component", F.coalesce("component", "content")))
-    originals = (spots.groupBy("component").agg(F.min("id").alias("original_id"), F.max("id").alias("last"))
+    holders = (contents.groupBy("content").agg(F.min("id").alias("id"), F.max("last").alias("last"))
+               .join(cluster.withColumnRenamed("node", "content"), "content", "left")
+               .withColumn("component", F.coalesce("component", "content")).checkpoint())
+    originals = (holders.groupBy("component").agg(F.min("id").alias("original_id"), F.max("last").alias("last"))
                  .where("original_id <> last").drop("last"))
-    return spots.join(originals, "component").select("id", "start", "component", "original_id").distinct()
+    return (found.select("id", "start", "content")
+            .join(holders.select("content", "component").join(originals, "component"), "content")
+            .select("id", "start", "component", "original_id").distinct())
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

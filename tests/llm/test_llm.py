@@ -178,6 +178,15 @@ def test_edited_copies_meet_among_unlike_paragraphs(spark):
     assert {(r.doc_id, r.original_id) for r in found} == {(i, i // 2 * 2) for i in range(40)}
 
 
+def test_only_listed_paragraphs_are_sent_to_meet_similar_ones():
+    texts = pa.array([" ".join(prose(s, 200)) for s in range(320, 326)])
+    contents = np.unique(np.concatenate([band[3] for band in substring_dedup.paragraphs(texts, 2)])).view(np.int64)
+    lists = pa.array([contents[:3].tolist(), *[[]] * 5], pa.list_(pa.int64()))
+    batch = pa.record_batch({"text": texts, "contents": lists})
+    sent = b"".join(x for out in substring_dedup._parts(iter([batch]), 2, 0.8, 4) for x in out.column("entries").to_pylist())
+    assert set(np.frombuffer(sent, np.int64).reshape(-1, 3)[:, 2].tolist()) == set(contents[:3].tolist()) and len(contents) > 3
+
+
 def test_paragraphs_do_not_depend_on_the_texts_beside_them():
     column = pa.array([" ".join(prose(s, 200)) for s in range(300, 306)])
     contents = lambda texts: {x for band in substring_dedup.paragraphs(texts, 2) for x in band[3].tolist()}
