@@ -22,6 +22,7 @@ n-gram that two sets don't share flips one of these bits, so sets whose bits
 differ too often are no pair, and the join of a region's members drops them.
 
 No region is gathered in one task: members and pivots meet in ordinary joins.
+Of regions with the same members, one is joined.
 Documents with equal n-gram sets count as one member.
 """
 
@@ -157,6 +158,16 @@ def in_company(cells: DataFrame) -> DataFrame:
     return cells.join(several.select("cell"), "cell", "left_semi")
 
 
+def unlike_regions(cells: DataFrame) -> DataFrame:
+    """The rows of one region for each set of members; others with the same members hold the same pairs.
+
+    Near copies of a long text share up to hundreds of such regions.
+    """
+    held = cells.groupBy("cell").agg(F.count("*").alias("size"), F.bit_xor("member").alias("x"),
+                                     F.bit_xor(F.xxhash64("member")).alias("y"))
+    return cells.join(held.groupBy("size", "x", "y").agg(F.min("cell").alias("cell")).select("cell"), "cell", "left_semi")
+
+
 def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 3,
                      num: int = 9, den: int = 10) -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``.
@@ -186,7 +197,8 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                .where(F.col("cells") >= F.least(F.lit(MEETINGS), F.ceil(F.col("n") * num / den))))
         cells = cells.join(met.select("member"), "member", "left_semi")
         cells = in_company(cells).checkpoint()
-    cells = in_company(cells.where("narrow").drop("narrow")).join(size.select("member", "parity"), "member").checkpoint()
+    cells = unlike_regions(in_company(cells.where("narrow").drop("narrow")).checkpoint())
+    cells = cells.join(size.select("member", "parity"), "member").checkpoint()
 
     wanted = size.join(cells.select("member").distinct(), "member", "left_semi").select("id").distinct().checkpoint()
     sets = rows_with_ids(docs, wanted, "id").mapInArrow(

@@ -77,6 +77,13 @@ def test_similar_documents_match_brute_force(spark, near_copies, k, num, den):
     assert sorted(map(tuple, got)) == [(i, len(s), root[i]) for i, s in enumerate(sets)]
 
 
+def test_regions_with_the_same_members_are_joined_once(spark):
+    members = {1: [3, 5, 6], 2: [3, 5, 6], 3: [3, 5], 4: [7, 8], 5: [8, 7], 6: [4, 7]}
+    rows = [(cell, member) for cell, found in members.items() for member in found]
+    left = ngram_join.unlike_regions(spark.createDataFrame(rows, "cell bigint, member bigint")).collect()
+    assert sorted(map(tuple, left)) == [(c, m) for c in (1, 3, 4, 6) for m in members[c]]
+
+
 def test_components_of_chain_and_hub(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
