@@ -30,11 +30,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .cells import PACKED, buckets, pack, shared
@@ -46,6 +47,7 @@ SLOTS = 1 << 20        # size of each table of frequencies
 MEETINGS = 8           # regions in which two linked documents meet
 OUTLINE = 256          # classes whose sizes bound the difference of two sets
 PIVOT_ROUNDS = 2       # pivots per region before the remaining pairs are compared
+WITNESSES = 4          # earlier regions by which two members know that they have met
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -168,6 +170,16 @@ def unlike_regions(cells: DataFrame) -> DataFrame:
     return cells.join(held.groupBy("size", "x", "y").agg(F.min("cell").alias("cell")).select("cell"), "cell", "left_semi")
 
 
+def with_witnesses(cells: DataFrame) -> DataFrame:
+    """The rows with a sample of the member's regions before this one, in columns seen0, seen1, ...
+
+    Two members with an equal value have met in an earlier region.  In the
+    first region that they share they have none.
+    """
+    before = Window.partitionBy("member").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    return cells.withColumns({f"seen{i}": F.min(F.xxhash64("cell", F.lit(i))).over(before) for i in range(WITNESSES)})
+
+
 def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 3,
                      num: int = 9, den: int = 10) -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``.
@@ -258,10 +270,13 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                       .withColumn("component", F.coalesce("component", "member")).checkpoint())
     left = open_cells.join(open_cells.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                            .where("low <> high").select("cell"), "cell", "left_semi")
-    x, y = (left.select("cell", *[F.col(c).alias(f"{c}_{s}") for c in ("member", "n", "parity", "distance", "component")])
+    seen = [f"seen{i}" for i in range(WITNESSES)]
+    left = with_witnesses(left).checkpoint()
+    x, y = (left.select("cell", *[F.col(c).alias(f"{c}_{s}") for c in ("member", "n", "parity", "distance", "component", *seen)])
             for s in "xy")
+    new = ~F.coalesce(reduce(or_, [F.col(f"{c}_x") == F.col(f"{c}_y") for c in seen]), F.lit(False))
     window = F.coalesce(F.abs(F.col("distance_x") - F.col("distance_y")) <= 1 - num / den + 1e-9, F.lit(True))
-    rest = (x.join(y, "cell").where("component_x < component_y").where(fits("{}_x", "{}_y") & window)
+    rest = (x.join(y, "cell").where("component_x < component_y").where(fits("{}_x", "{}_y") & window & new)
             .select(F.col("member_x").alias("a"), F.col("member_y").alias("b")))
     component = components(links.unionByName(similar(rest).where("near").select("a", "b")))
 

@@ -84,6 +84,15 @@ def test_regions_with_the_same_members_are_joined_once(spark):
     assert sorted(map(tuple, left)) == [(c, m) for c in (1, 3, 4, 6) for m in members[c]]
 
 
+def test_members_of_many_common_regions_meet_in_few(spark):
+    rows = [(cell, member) for cell in range(60) for member in (1, 2, 3) if (cell * 7 + member) % 10]
+    cells = ngram_join.with_witnesses(spark.createDataFrame(rows, "cell bigint, member bigint")).collect()
+    pairs = [(x, y) for x in cells for y in cells if x.cell == y.cell and x.member < y.member]
+    new = [(x.cell, x.member, y.member) for x, y in pairs if not any(a is not None and a == b for a, b in zip(x[2:], y[2:]))]
+    first = {(min(c for c in range(60) if {(c, a), (c, b)} <= set(rows)), a, b) for a, b in ((1, 2), (1, 3), (2, 3))}
+    assert first <= set(new) and len(pairs) > 140 and len(new) < 20
+
+
 def test_components_of_chain_and_hub(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
