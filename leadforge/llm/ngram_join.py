@@ -13,7 +13,10 @@ levels.
    so members that share too few with all others leave.
 2. Inside a region distances are informative, so a document becomes its pivot
    and the exact distance of each member to it is computed.  Members within
-   the threshold join its component.  Regions that still hold several
+   the threshold join its component.  The first pivot is the member with the
+   fewest n-grams of its own: edited copies of a text are nearer to that text
+   than to each other, so it joins most of them at once and few are left to
+   compare with the whole group.  Regions that still hold several
    components are joined again with other pivots, and what then remains is
    compared pair by pair where the triangle inequality allows a link.
 
@@ -207,7 +210,8 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     for _ in range(2):
         met = (cells.groupBy("member").agg(F.count("*").alias("cells"), F.first("n").alias("n"))
                .where(F.col("cells") >= F.least(F.lit(MEETINGS), F.ceil(F.col("n") * num / den))))
-        cells = cells.join(met.select("member"), "member", "left_semi")
+        alone = F.least(F.col("n"), F.col("n") - F.ceil(F.col("n") * num / den) + MEETINGS) - F.col("cells")
+        cells = cells.drop("alone").join(met.select("member", alone.alias("alone")), "member")
         cells = in_company(cells).checkpoint()
     cells = unlike_regions(in_company(cells.where("narrow").drop("narrow")).checkpoint())
     cells = cells.join(size.select("member", "parity"), "member").checkpoint()
@@ -249,8 +253,9 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     links, open_cells, component = None, cells.withColumn("component", F.col("member")), None
     for turn in range(PIVOT_ROUNDS):
+        order = F.xxhash64("member", F.lit(turn)) if turn else F.col("alone")
         pivots = open_cells.groupBy("cell").agg(
-            F.min(F.struct(F.xxhash64("member", F.lit(turn)).alias("h"), "member", "n", "component", "parity")).alias("p"),
+            F.min(F.struct(order.alias("order"), "member", "n", "component", "parity")).alias("p"),
             F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         met = open_cells.join(pivots, "cell").withColumns({"a": F.col("member"), "b": F.col("p.member")})
         tried = similar(met.where(F.col("component") != F.col("p.component")).where(fits("{}", "p.{}"))

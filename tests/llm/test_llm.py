@@ -84,6 +84,25 @@ def test_regions_with_the_same_members_are_joined_once(spark):
     assert sorted(map(tuple, left)) == [(c, m) for c in (1, 3, 4, 6) for m in members[c]]
 
 
+def test_edited_copies_join_their_text_before_they_are_compared_with_each_other(spark, monkeypatch):
+    base = prose(1, 150)
+    texts = [" ".join(base)]
+    for i in range(40):                # made-up edits: all copies are near the text, few near each other
+        places = {(i * 3 + j * 47) % 140 + 5 for j in range(3)}
+        texts.append(" ".join(f"edit{i}x{at}" if at in places else word for at, word in enumerate(base)))
+    rounds = []
+
+    def joined(links):
+        found = components(links).checkpoint()
+        rounds.append(sorted(n for _, n in found.groupBy("component").count().collect()))
+        return found
+
+    monkeypatch.setattr(ngram_join, "components", joined)
+    got = ngram_join.linked_documents(table(spark, texts), k=5, num=4, den=5).collect()
+    assert {r.component_id for r in got} == {0}
+    assert rounds[0] == [41]
+
+
 def test_members_of_many_common_regions_meet_in_few(spark):
     rows = [(cell, member) for cell in range(60) for member in (1, 2, 3) if (cell * 7 + member) % 10]
     cells = ngram_join.with_witnesses(spark.createDataFrame(rows, "cell bigint, member bigint")).collect()
